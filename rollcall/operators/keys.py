@@ -1,9 +1,9 @@
 """Surrogate keys: dense, increasing ids in a chosen order, without a single-task window.
 
 A global row_number() runs in one task. Instead the rows are range-partitioned and
-sorted by the order columns, materialized once in the checkpoint folder (so the
-partition contents are fixed even if a task is retried), and each row's id is its
-partition's offset plus its place within the partition. The offsets table has one
+sorted by the order columns, and each row's partition and place within it are
+materialized once in the checkpoint folder (so they are fixed even if a task is
+retried); its id is its partition's offset plus its place within the partition. The offsets table has one
 row per partition and is broadcast.
 """
 
@@ -29,7 +29,7 @@ def assign_keys(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     ranged = ranged.withColumns({_PART: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
-    ranged = cut_lineage(ranged)
+    ranged = cut_lineage(ranged, "keys")
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))

@@ -22,6 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from rollcall.functions.dates import END_OF_TIME, as_date
 from rollcall.functions.text import is_blank, match_key, tracked_value
 from rollcall.operators.keys import assign_keys, max_key
+from rollcall.session import cut_lineage
 
 TRACKED = ("full_name", "department", "grade", "manager", "discipline")
 DIM_COLUMNS = (
@@ -92,36 +93,46 @@ _FOLD_SCHEMA = StructType(
 )
 
 
-def _fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one key's rows in arrival order to its current version.
+def _fold_partitions(batches):
+    """Apply each key's rows in arrival order to its current version.
 
-    Input rows: the key's current version (seq < 0) and its change rows (seq =
-    change_id). Output: one 'version' row per version touched or opened, with its
-    final end date, and one 'backdated' row per change dated before the version it
-    would replace.
+    Input: batches of rows sorted by (_key, seq), where seq < 0 marks the key's current
+    version and seq = change_id marks a change row. Rows stream through with O(1) state
+    per key, so a key with very many rows never has to fit in memory at once.
+    Output: one 'version' row per version touched or opened, with its final end date,
+    and one 'backdated' row per change dated before the version it would replace.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    key = pdf["_key"].iloc[0]
-    out: list[dict] = []
-    cur = None  # (index in out, comparison value, start date)
-    for row in pdf.itertuples(index=False):
-        if row.seq < 0:
-            out.append(dict(employee_id=row.employee_id, change_id=None, start_date=row.as_of, end_date=END_OF_TIME,
-                            status="version"))
-            cur = (len(out) - 1, row.cmp, row.as_of)
-            continue
-        if cur is not None and row.as_of < cur[2]:
-            out.append(dict(employee_id=None, change_id=row.seq, start_date=row.as_of, end_date=None,
-                            status="backdated"))
-            continue
-        if cur is None or row.cmp != cur[1]:
-            if cur is not None:
-                out[cur[0]]["end_date"] = row.as_of
-            out.append(dict(employee_id=None, change_id=row.seq, start_date=row.as_of, end_date=END_OF_TIME,
-                            status="version"))
-            cur = (len(out) - 1, row.cmp, row.as_of)
-    res = pd.DataFrame(out, columns=["employee_id", "change_id", "start_date", "end_date", "status"])
-    res.insert(0, "_key", key)
+    key = None
+    cur = None  # [employee_id, change_id, start_date, cmp]
+    out: list[tuple] = []
+
+    def close_key():
+        if cur is not None:
+            out.append((key, cur[0], cur[1], cur[2], END_OF_TIME, "version"))
+
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.key != key:
+                close_key()
+                key, cur = row.key, None
+            if row.seq < 0:
+                cur = [int(row.employee_id), None, row.as_of, row.cmp]
+            elif cur is not None and row.as_of < cur[2]:
+                out.append((key, None, int(row.seq), row.as_of, None, "backdated"))
+            elif cur is None or row.cmp != cur[3]:
+                if cur is not None:
+                    out.append((key, cur[0], cur[1], cur[2], row.as_of, "version"))
+                cur = [None, int(row.seq), row.as_of, row.cmp]
+        if len(out) >= 10_000:
+            yield _fold_frame(out)
+            out = []
+    close_key()
+    if out:
+        yield _fold_frame(out)
+
+
+def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
+    res = pd.DataFrame(rows, columns=["_key", "employee_id", "change_id", "start_date", "end_date", "status"])
     res["employee_id"] = res["employee_id"].astype("Int64")
     res["change_id"] = res["change_id"].astype("Int64")
     return res
@@ -148,13 +159,17 @@ def apply_changes(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     d = _compare_value(dim.withColumn("_key", email_key()))
     current = d.where("is_current")
     fold_in = current.select(
-        "_key", F.lit(-1).cast("long").alias("seq"), "employee_id", F.col("start_date").alias("as_of"), F.col("_cmp").alias("cmp")
+        F.col("_key").alias("key"), F.lit(-1).cast("long").alias("seq"), "employee_id",
+        F.col("start_date").alias("as_of"), F.col("_cmp").alias("cmp"),
     ).unionByName(
         usable.select(
-            "_key", F.col("change_id").alias("seq"), F.lit(None).cast("long").alias("employee_id"), "as_of", F.col("_cmp").alias("cmp")
+            F.col("_key").alias("key"), F.col("change_id").alias("seq"),
+            F.lit(None).cast("long").alias("employee_id"), "as_of", F.col("_cmp").alias("cmp"),
         )
     )
-    folded = fold_in.groupBy("_key").applyInPandas(_fold_key, _FOLD_SCHEMA).persist()
+    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = fold_in.repartition(n, "key").sortWithinPartitions("key", "seq")
+    folded = cut_lineage(ordered.mapInPandas(_fold_partitions, _FOLD_SCHEMA), "employee-fold")
 
     backdated = folded.where("status = 'backdated'").join(
         c.select("change_id", "email"), "change_id"

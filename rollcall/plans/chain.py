@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import absence, activity, scd2, warehouse
 from rollcall.session import cut_lineage
 from rollcall.sources import calendars, meetings
-from rollcall.sources.tables import read_source
+from rollcall.sources.tables import read_source, source_path
 
 # Load time stamped on rows when the caller gives none, so results are repeatable.
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -69,14 +69,42 @@ class Warehouse:
         )
 
 
+def input_signature(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
+    """Size, file count and modification time of each landed table, read from the file system."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    sig = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(source_path(root, name))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        sig.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(sig)
+
+
+_BUILT: dict[tuple, Warehouse] = {}
+
+STAR_INPUTS = ("meeting_exports", "calendar_feeds", "staff", "staff_changes")
+
+
 def build(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Warehouse:
-    """Run every load step from the landed tables and return the star's tables."""
-    att = cut_lineage(attendance(spark, root, loaded_at))
-    act = cut_lineage(employee_activity(spark, root, loaded_at, att))
-    dim_emp = cut_lineage(employee_history(spark, root))
-    dim_course = warehouse.load_dim_course(act)
+    """Run every load step from the landed tables and return the stored star's tables.
+
+    Every table is written once below the checkpoint folder. Within one application the
+    stored star is reused while the landed tables are unchanged (same sizes, file counts
+    and modification times), so several reports share one load.
+    """
+    key = (spark.sparkContext.applicationId, root, loaded_at, input_signature(spark, root, STAR_INPUTS))
+    if key in _BUILT:
+        return _BUILT[key]
+    att = cut_lineage(attendance(spark, root, loaded_at), "attendance")
+    act = cut_lineage(employee_activity(spark, root, loaded_at, att), "employee-activity")
+    dim_emp = cut_lineage(employee_history(spark, root), "dim-employee")
+    dim_course = cut_lineage(warehouse.load_dim_course(act), "dim-course")
     dim_date = cut_lineage(
-        warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")).distinct())
+        warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")).distinct()),
+        "dim-date",
     )
-    fact = warehouse.load_fact(act, dim_emp, dim_course)
-    return Warehouse(att, act, dim_date, dim_emp, dim_course, fact)
+    fact = cut_lineage(warehouse.load_fact(act, dim_emp, dim_course), "fact-activity")
+    built = Warehouse(att, act, dim_date, dim_emp, dim_course, fact)
+    _BUILT[key] = built
+    return built

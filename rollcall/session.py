@@ -37,10 +37,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "rollcall", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize df in the reliable checkpoint folder, so retries and reuse read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write df once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage (retries and later reuse read the files, not the plan) and,
+    unlike an RDD checkpoint, computes the plan a single time.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def local_session(app: str = "rollcall", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
