@@ -273,3 +273,59 @@ def namesakes(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return quality.manager_hierarchy(read_source(spark, root, "staff"))
+
+
+# Stored warehouse, incremental loads and streams ------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole chain into a stored star, check it, and answer the weekly course report."""
+    from rollcall.plans import refresh
+
+    return refresh.warehouse_refresh(spark, root)
+
+
+def attendance_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.plans import refresh
+
+    return refresh.attendance_incremental_load(spark, root)
+
+
+def attendance_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.streaming import streams
+
+    return streams.attendance_stream_job(spark, root)
+
+
+def course_daily_attendance_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.streaming import streams
+
+    return streams.course_daily_attendance_stream_job(spark, root)
+
+
+def calendar_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.streaming import streams
+
+    return streams.calendar_stream_job(spark, root)
+
+
+def staff_changes_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.streaming import streams
+
+    return streams.staff_changes_stream_job(spark, root)
+
+
+# Generated facts and forecasts -----------------------------------------------------------
+
+def seed_facts(spark: SparkSession, root: str, facts_per_employee: int = 50, seed: int = 0) -> DataFrame:
+    """Seeded course facts over the employees first loaded from staff (row count grows with staff)."""
+    from rollcall.operators import generate
+
+    dim, _ = scd2.load_dim_employee(read_source(spark, root, "staff"))
+    employees = dim.count()
+    return generate.seed_facts(spark, employees, employees * facts_per_employee, seed)
+
+
+def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.operators import forecast
+
+    return forecast.absence_forecast(chain.build(spark, root).star())
