@@ -120,22 +120,26 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
     rounds = max_rounds or (math.ceil(math.log2(max(n, 2))) + 2)
     # Rows whose jump already lands on a chain end never change again; only the
     # others take part in further rounds, so short chains finish in a few rounds.
-    done = cut_lineage(state.join(ends.select("target"), "target", "left_semi"))
-    pending = cut_lineage(state.join(ends.select("target"), "target", "left_anti"))
+    state = cut_lineage(state, "hierarchy")
+    end_ids = ends.select("target")
+    done = state.join(end_ids, "target", "left_semi")
+    pending = state.join(end_ids, "target", "left_anti")
     for _ in range(rounds):
         if pending.isEmpty():
             break
         lookup = done.unionByName(pending).select(
             F.col("id").alias("target"), F.col("target").alias("_t2"), F.col("links").alias("_l2")
         )
-        stepped = pending.join(lookup, "target", "left").select(
-            "id",
-            F.coalesce("_t2", "target").alias("target"),
-            (F.col("links") + F.coalesce("_l2", F.lit(0))).alias("links"),
+        stepped = cut_lineage(
+            pending.join(lookup, "target", "left").select(
+                "id",
+                F.coalesce("_t2", "target").alias("target"),
+                (F.col("links") + F.coalesce("_l2", F.lit(0))).alias("links"),
+            ),
+            "hierarchy",
         )
-        stepped = cut_lineage(stepped)
-        done = cut_lineage(done.unionByName(stepped.join(ends.select("target"), "target", "left_semi")))
-        pending = cut_lineage(stepped.join(ends.select("target"), "target", "left_anti"))
+        done = done.unionByName(stepped.join(end_ids, "target", "left_semi"))
+        pending = stepped.join(end_ids, "target", "left_anti")
     res = done.unionByName(pending).join(ends, "target", "left")
     reached = F.col("end_status").isNotNull()
     return res.select(

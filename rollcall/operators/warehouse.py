@@ -116,8 +116,8 @@ def load_fact(activity: DataFrame, dim_employee: DataFrame, dim_course: DataFram
         "employee_name",
         "course",
     )
-    order = ["date_id", "employee_name", "employee_id", "course", "absent_hours", "present_hours", "activity_type",
-             "source_system", "validated", "last_update"]
+    # Rows equal in these columns are equal in every fact column, so their order is immaterial.
+    order = ["date_id", "employee_name", "employee_id", "course"]
     return assign_keys(f, order, "activity_id").select(*FACT_COLUMNS)
 
 

@@ -89,7 +89,8 @@ STAR_INPUTS = ("meeting_exports", "calendar_feeds", "staff", "staff_changes")
 def build(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Warehouse:
     """Run every load step from the landed tables and return the stored star's tables.
 
-    Every table is written once below the checkpoint folder. Within one application the
+    Every table is written once below the checkpoint folder (the keyed tables by their
+    key assignment, the others by an explicit cut). Within one application the
     stored star is reused while the landed tables are unchanged (same sizes, file counts
     and modification times), so several reports share one load.
     """
@@ -99,12 +100,12 @@ def build(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADE
     att = cut_lineage(attendance(spark, root, loaded_at), "attendance")
     act = cut_lineage(employee_activity(spark, root, loaded_at, att), "employee-activity")
     dim_emp = cut_lineage(employee_history(spark, root), "dim-employee")
-    dim_course = cut_lineage(warehouse.load_dim_course(act), "dim-course")
+    dim_course = warehouse.load_dim_course(act)
     dim_date = cut_lineage(
         warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")).distinct()),
         "dim-date",
     )
-    fact = cut_lineage(warehouse.load_fact(act, dim_emp, dim_course), "fact-activity")
+    fact = warehouse.load_fact(act, dim_emp, dim_course)
     built = Warehouse(att, act, dim_date, dim_emp, dim_course, fact)
     _BUILT[key] = built
     return built
