@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space in the Unicode sense, as Python's str.strip removes it.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes: every code point for which str.isspace() is true.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # One CSV field: a double-quoted field with doubled inner quotes, or a run of non-commas.
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -21,8 +24,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove surrounding white space (tabs and Unicode spaces included)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove surrounding white space (tabs and Unicode spaces included), as str.strip() does."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def name_key(c: Column | str) -> Column:

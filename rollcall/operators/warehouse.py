@@ -15,6 +15,9 @@ from rollcall.operators.keys import assign_keys, max_key
 DATE_DIM_START = dt.date(2024, 1, 1)
 DATE_DIM_END = dt.date(2026, 12, 31)
 
+# Employee ids stay below 2**40 (a trillion versions), leaving room for day distances in a long.
+_ID_SPAN = 1 << 40
+
 FACT_COLUMNS = (
     "activity_id", "employee_id", "date_id", "course_id", "activity_type", "absent_hours", "present_hours",
     "source_system", "validated", "last_update",
@@ -69,11 +72,12 @@ def resolve_versions(activity: DataFrame, dim_employee: DataFrame) -> DataFrame:
     Candidates are versions whose stripped, lower-cased full_name equals the activity's
     name. Per email key: the version valid on the date, else the nearest in time, lowest
     id on ties. The choice depends only on (name, date, email key), so it is computed on
-    the distinct (name, date) pairs and joined back, without numbering activity rows.
+    the (name, date) pairs and joined back, without numbering activity rows; repeated
+    pairs are absorbed by the partial aggregation before the shuffle.
     """
     pairs = activity.select(
         F.lower(strip("employee_name")).alias("_nk"), F.col("activity_date").alias("_d")
-    ).where(F.col("_nk").isNotNull() & F.col("_d").isNotNull()).distinct()
+    ).where(F.col("_nk").isNotNull() & F.col("_d").isNotNull())
     versions = dim_employee.select(
         F.lower(strip("full_name")).alias("_nk"),
         match_key("email").alias("_ek"),
@@ -87,9 +91,10 @@ def resolve_versions(activity: DataFrame, dim_employee: DataFrame) -> DataFrame:
         F.datediff(F.col("_d"), F.col("end_date")) + 1,
         F.lit(0),
     )
-    return cand.groupBy("_nk", "_d", "_ek").agg(
-        F.min_by("employee_id", F.struct(distance, F.col("employee_id"))).alias("employee_id")
-    )
+    # (distance, id) packed into one long keeps the aggregate a fixed-width hash aggregate.
+    packed = distance.cast("long") * F.lit(_ID_SPAN) + F.col("employee_id")
+    best = cand.groupBy("_nk", "_d", "_ek").agg(F.min(packed).alias("_best"))
+    return best.select("_nk", "_d", "_ek", (F.col("_best") % F.lit(_ID_SPAN)).alias("employee_id"))
 
 
 def load_fact(activity: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
