@@ -124,6 +124,8 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
     end_ids = ends.select("target")
     done = state.join(end_ids, "target", "left_semi")
     pending = state.join(end_ids, "target", "left_anti")
+    # Every round finishes the rows within twice the previous jump of an end, so a round
+    # that finishes nobody leaves only rows that lie on or lead into a loop.
     for _ in range(rounds):
         if pending.isEmpty():
             break
@@ -138,7 +140,11 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
             ),
             "hierarchy",
         )
-        done = done.unionByName(stepped.join(end_ids, "target", "left_semi"))
+        finished = stepped.join(end_ids, "target", "left_semi")
+        if finished.isEmpty():
+            pending = stepped
+            break
+        done = done.unionByName(finished)
         pending = stepped.join(end_ids, "target", "left_anti")
     res = done.unionByName(pending).join(ends, "target", "left")
     reached = F.col("end_status").isNotNull()

@@ -186,3 +186,25 @@ def history(staff_rows, change_rows, as_of=dt.date(2024, 9, 1)):
         versions[idx][0] = next_id
         next_id += 1
     return sorted((v[0], v[1], v[2], v[3]) for v in versions)
+
+
+def hierarchy(staff_rows):
+    """(id, top, depth, status) by following manager ids one link at a time."""
+    mgr = {r["source_employee_id"]: r["manager_id"] for r in staff_rows}
+    out = []
+    for start in mgr:
+        seen, cur, depth = {start}, start, 0
+        while True:
+            m = mgr[cur]
+            if m is None:
+                out.append((start, cur, depth, "ok"))
+                break
+            if m not in mgr:
+                out.append((start, cur, depth, "broken"))
+                break
+            if m in seen:
+                out.append((start, None, None, "cycle"))
+                break
+            seen.add(m)
+            cur, depth = m, depth + 1
+    return sorted(out, key=repr)

@@ -67,3 +67,25 @@ def test_employee_history(spark, root):
     assert got == want
     current = Counter(k for _, k, _, e in got if e == dt.date(9999, 12, 31))
     assert max(current.values()) == 1
+
+
+def test_manager_hierarchy(spark, root):
+    want = bf.hierarchy(_table(root, "staff"))
+    got = sorted((tuple(r) for r in jobs.manager_hierarchy(spark, root).collect()), key=repr)
+    assert got == want
+
+
+def test_manager_hierarchy_long_chain_and_loops(spark):
+    from rollcall.operators import quality
+    from rollcall.sources.tables import SOURCE_SCHEMAS
+
+    # An invented org chart: a 40-link chain, a three-person loop with a tail, and a dangling manager id.
+    rows = [(1, "Top", None, None, None, None)]
+    rows += [(i, f"P{i}", None, None, None, i - 1) for i in range(2, 42)]
+    rows += [(100, "L1", None, None, None, 101), (101, "L2", None, None, None, 102), (102, "L3", None, None, None, 100),
+             (103, "Tail", None, None, None, 100), (200, "Lost", None, None, None, 999)]
+    staff = spark.createDataFrame(rows, SOURCE_SCHEMAS["staff"])
+    want = bf.hierarchy(staff.toPandas().astype(object).where(staff.toPandas().notna(), None).to_dict("records"))
+    got = sorted((tuple(r) for r in quality.manager_hierarchy(staff).collect()), key=repr)
+    assert got == want
+    assert (41, 1, 40, "ok") in got and (103, None, None, "cycle") in got and (200, 200, 0, "broken") in got
