@@ -110,3 +110,18 @@ def mark_validated(activity: DataFrame, reconciled: DataFrame) -> DataFrame:
             for c in activity.columns
         ]
     )
+
+
+def replace_batch(
+    existing: DataFrame, batch: DataFrame, source_col: str = "source", date_col: str = "activity_date"
+) -> DataFrame:
+    """Stored rows with the batch's (source, date) pairs replaced by the batch's rows.
+
+    Rows of other sources, or of the batch's source on other dates, are kept, so loading
+    the same batch twice leaves the table unchanged and a later batch never duplicates
+    an earlier one. The pairs are distinct (source, date) values, bounded by the
+    calendar, and are broadcast for the anti join.
+    """
+    pairs = batch.select(source_col, date_col).distinct()
+    kept = existing.join(F.broadcast(pairs), [source_col, date_col], "left_anti").select(*existing.columns)
+    return kept.unionByName(batch.select(*existing.columns))
