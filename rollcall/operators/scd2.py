@@ -14,15 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from rollcall.functions.dates import END_OF_TIME, as_date
 from rollcall.functions.text import is_blank, match_key, tracked_value
+from rollcall.operators.history_fold import CHUNK_IDS, fold_changes
 from rollcall.operators.keys import assign_keys, max_key
-from rollcall.session import cut_lineage
 
 TRACKED = ("full_name", "department", "grade", "manager", "discipline")
 DIM_COLUMNS = (
@@ -81,70 +79,15 @@ def load_dim_employee(staff: DataFrame, as_of: dt.date | str = DEFAULT_LOAD_DATE
     return dim, null_key.unionByName(conflict)
 
 
-_FOLD_SCHEMA = StructType(
-    [
-        StructField("_key", StringType()),
-        StructField("employee_id", LongType()),
-        StructField("change_id", LongType()),
-        StructField("start_date", DateType()),
-        StructField("end_date", DateType()),
-        StructField("status", StringType()),
-    ]
-)
-
-
-def _fold_partitions(batches):
-    """Apply each key's rows in arrival order to its current version.
-
-    Input: batches of rows sorted by (_key, seq), where seq < 0 marks the key's current
-    version and seq = change_id marks a change row. Rows stream through with O(1) state
-    per key, so a key with very many rows never has to fit in memory at once.
-    Output: one 'version' row per version touched or opened, with its final end date,
-    and one 'backdated' row per change dated before the version it would replace.
-    """
-    key = None
-    cur = None  # [employee_id, change_id, start_date, cmp]
-    out: list[tuple] = []
-
-    def close_key():
-        if cur is not None:
-            out.append((key, cur[0], cur[1], cur[2], END_OF_TIME, "version"))
-
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.key != key:
-                close_key()
-                key, cur = row.key, None
-            if row.seq < 0:
-                cur = [int(row.employee_id), None, row.as_of, row.cmp]
-            elif cur is not None and row.as_of < cur[2]:
-                out.append((key, None, int(row.seq), row.as_of, None, "backdated"))
-            elif cur is None or row.cmp != cur[3]:
-                if cur is not None:
-                    out.append((key, cur[0], cur[1], cur[2], row.as_of, "version"))
-                cur = [None, int(row.seq), row.as_of, row.cmp]
-        if len(out) >= 10_000:
-            yield _fold_frame(out)
-            out = []
-    close_key()
-    if out:
-        yield _fold_frame(out)
-
-
-def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
-    res = pd.DataFrame(rows, columns=["_key", "employee_id", "change_id", "start_date", "end_date", "status"])
-    res["employee_id"] = res["employee_id"].astype("Int64")
-    res["change_id"] = res["change_id"].astype("Int64")
-    return res
-
-
-def apply_changes(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_changes(
+    dim: DataFrame, changes: DataFrame, chunk_ids: int = CHUNK_IDS
+) -> tuple[DataFrame, DataFrame]:
     """Apply change rows (change_id order) to the dimension; returns (dimension, rejects).
 
     Rows of one key and as_of that differ in a tracked column are all rejected;
     equal ones count once. New versions take ids above the current maximum, in
-    change_id order. Each key's rows are folded in one group: a key's history is its
-    own change log, so group size grows with one person's changes, not with the data.
+    change_id order. The fold itself is split into ranges of change ids
+    (history_fold), so a key with very many rows is worked on by many tasks.
     """
     c = _compare_value(changes.withColumn("_key", email_key()))
     null_key = c.where(is_blank("_key")).select("change_id", "as_of", "email", F.lit("null_key").alias("reason"))
@@ -157,35 +100,29 @@ def apply_changes(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     usable = c.join(conflicted, ["_key", "as_of"], "left_anti")
 
     d = _compare_value(dim.withColumn("_key", email_key()))
-    current = d.where("is_current")
-    fold_in = current.select(
-        F.col("_key").alias("key"), F.lit(-1).cast("long").alias("seq"), "employee_id",
-        F.col("start_date").alias("as_of"), F.col("_cmp").alias("cmp"),
-    ).unionByName(
-        usable.select(
-            F.col("_key").alias("key"), F.col("change_id").alias("seq"),
-            F.lit(None).cast("long").alias("employee_id"), "as_of", F.col("_cmp").alias("cmp"),
-        )
-    )
-    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = fold_in.repartition(n, "key").sortWithinPartitions("key", "seq")
-    folded = cut_lineage(ordered.mapInPandas(_fold_partitions, _FOLD_SCHEMA), "employee-fold")
+    current = d.where("is_current").select("_key", "employee_id", "start_date", "_cmp")
+    events = fold_changes(current, usable.select("_key", "change_id", "as_of", "_cmp"), chunk_ids)
 
-    backdated = folded.where("status = 'backdated'").join(
+    backdated = events.where("status = 'backdated'").join(
         c.select("change_id", "email"), "change_id"
     ).select("change_id", F.col("start_date").alias("as_of"), "email", F.lit("backdated").alias("reason"))
 
-    versions = folded.where("status = 'version'")
+    closes = events.where("status = 'close'")
     kept = d.join(
-        versions.where("employee_id is not null").select("employee_id", F.col("end_date").alias("_new_end")),
+        closes.where("employee_id is not null").select("employee_id", F.col("end_date").alias("_new_end")),
         "employee_id",
         "left",
     ).select(
         "employee_id", *VALUE_COLUMNS, "start_date",
         F.coalesce("_new_end", "end_date").alias("end_date"),
     )
-    opened = versions.where("change_id is not null").join(
-        usable.select("change_id", *VALUE_COLUMNS), "change_id"
+    closed_rows = closes.where("change_id is not null").select("change_id", F.col("end_date").alias("_end"))
+    opened = (
+        events.where("status = 'open'")
+        .select("change_id", "start_date")
+        .join(closed_rows, "change_id", "left")
+        .select("change_id", "start_date", F.coalesce("_end", F.lit(END_OF_TIME)).alias("end_date"))
+        .join(usable.select("change_id", *VALUE_COLUMNS), "change_id")
     )
     first_new = max_key(dim, "employee_id") + 1
     opened = assign_keys(opened, ["change_id"], "employee_id", start=first_new).select(
