@@ -202,16 +202,31 @@ def fold_changes(current: DataFrame, usable: DataFrame, chunk_ids: int = CHUNK_I
     def by_range(df: DataFrame) -> DataFrame:
         return df.select(*_COLS).repartition(n, "key", "chunk").sortWithinPartitions("key", "chunk", "kind", "seq")
 
-    transitions = cut_lineage(
-        by_range(rows.unionByName(cands)).mapInPandas(chunk_transitions, TRANSITIONS), "employee-fold-ranges"
-    )
-    starts = transitions.repartition(n, "key").sortWithinPartitions("key", "chunk").mapInPandas(
-        chain_chunks, START_STATES
-    )
-    start_rows = starts.select(
-        "key", "chunk", F.lit(0).alias("kind"), F.col("st_seq").alias("seq"), F.col("st_date").alias("as_of"),
-        F.col("st_cmp").alias("cmp"), F.col("st_emp").alias("employee_id"), "st",
+    # Keys whose rows all lie in one range start that range from their first-load
+    # version (or none); only keys spread over several ranges need the per-range
+    # transitions and the chaining step.
+    spread = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("_ranges")).where("_ranges > 1").select("key")
+    single = chunks.join(spread, "key", "left_anti").join(first, "key", "left")
+    start_rows = single.select(
+        "key", "chunk", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "as_of", "cmp",
+        "employee_id", F.coalesce("st", F.lit(_NONE).cast("long")).alias("st"),
     )
+    if not spread.isEmpty():
+        hot_rows = rows.join(spread, "key", "left_semi")
+        hot_cands = cands.join(spread, "key", "left_semi")
+        transitions = cut_lineage(
+            by_range(hot_rows.unionByName(hot_cands)).mapInPandas(chunk_transitions, TRANSITIONS),
+            "employee-fold-ranges",
+        )
+        starts = transitions.repartition(n, "key").sortWithinPartitions("key", "chunk").mapInPandas(
+            chain_chunks, START_STATES
+        )
+        start_rows = start_rows.unionByName(
+            starts.select(
+                "key", "chunk", F.lit(0).alias("kind"), F.col("st_seq").alias("seq"), F.col("st_date").alias("as_of"),
+                F.col("st_cmp").alias("cmp"), F.col("st_emp").alias("employee_id"), "st",
+            )
+        )
     # Keys that have a first-load version but no change rows need no fold.
     return cut_lineage(
         by_range(rows.unionByName(start_rows)).mapInPandas(replay_chunks, EVENTS), "employee-fold"
