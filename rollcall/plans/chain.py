@@ -22,8 +22,27 @@ from rollcall.sources.tables import read_source, source_path
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
+_STORED: dict[tuple, DataFrame] = {}
+
+
+def stored(spark: SparkSession, root: str, name: str, inputs: tuple[str, ...], params: tuple, compute) -> DataFrame:
+    """compute() written once under the checkpoint folder and reused within the application.
+
+    The stored table is reused while the landed tables it reads keep their size, file
+    count and modification time, so jobs that share a stage (attendance, the absence
+    list, employee activity, the employee dimension) compute it once per landing.
+    """
+    key = (spark.sparkContext.applicationId, root, name, params, input_signature(spark, root, inputs))
+    if key not in _STORED:
+        _STORED[key] = cut_lineage(compute(), name)
+    return _STORED[key]
+
+
 def attendance(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    return meetings.attendance(read_source(spark, root, "meeting_exports"), loaded_at)
+    return stored(
+        spark, root, "attendance", ("meeting_exports",), (loaded_at,),
+        lambda: meetings.attendance(read_source(spark, root, "meeting_exports"), loaded_at),
+    )
 
 
 def calendar_events(spark: SparkSession, root: str) -> DataFrame:
@@ -31,27 +50,34 @@ def calendar_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def charges(spark: SparkSession, root: str) -> DataFrame:
-    return absence.attendee_charges(calendar_events(spark, root))
+    return stored(
+        spark, root, "absence-charges", ("calendar_feeds",), (),
+        lambda: absence.attendee_charges(calendar_events(spark, root)),
+    )
 
 
 def absence_list(spark: SparkSession, root: str) -> DataFrame:
-    return absence.absence_list(charges(spark, root))
+    return stored(spark, root, "absence-list", ("calendar_feeds",), (), lambda: absence.absence_list(charges(spark, root)))
 
 
 def employee_activity(
     spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT, att: DataFrame | None = None
 ) -> DataFrame:
-    att = att if att is not None else attendance(spark, root, loaded_at)
-    return activity.employee_activity(
-        absence_list(spark, root), att, read_source(spark, root, "staff"), loaded_at
+    return stored(
+        spark, root, "employee-activity", ("meeting_exports", "calendar_feeds", "staff"), (loaded_at,),
+        lambda: activity.employee_activity(
+            absence_list(spark, root), attendance(spark, root, loaded_at), read_source(spark, root, "staff"), loaded_at
+        ),
     )
 
 
 def employee_history(spark: SparkSession, root: str, as_of: dt.date = scd2.DEFAULT_LOAD_DATE) -> DataFrame:
-    dim, _ = scd2.employee_history(
-        read_source(spark, root, "staff"), read_source(spark, root, "staff_changes"), as_of
+    return stored(
+        spark, root, "dim-employee", ("staff", "staff_changes"), (as_of,),
+        lambda: scd2.employee_history(
+            read_source(spark, root, "staff"), read_source(spark, root, "staff_changes"), as_of
+        )[0],
     )
-    return dim
 
 
 @dataclass
@@ -97,9 +123,9 @@ def build(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADE
     key = (spark.sparkContext.applicationId, root, loaded_at, input_signature(spark, root, STAR_INPUTS))
     if key in _BUILT:
         return _BUILT[key]
-    att = cut_lineage(attendance(spark, root, loaded_at), "attendance")
-    act = cut_lineage(employee_activity(spark, root, loaded_at, att), "employee-activity")
-    dim_emp = cut_lineage(employee_history(spark, root), "dim-employee")
+    att = attendance(spark, root, loaded_at)
+    act = employee_activity(spark, root, loaded_at)
+    dim_emp = employee_history(spark, root)
     dim_course = warehouse.load_dim_course(act)
     dim_date = cut_lineage(
         warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")).distinct()),
