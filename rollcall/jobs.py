@@ -95,9 +95,18 @@ def reconcile_absences(spark: SparkSession, root: str) -> DataFrame:
     return activity.reconcile(chain.employee_activity(spark, root), chain.absence_list(spark, root))
 
 
-def mark_validated(spark: SparkSession, root: str) -> DataFrame:
+def mark_validated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Employee activity with validated set where it agrees with the calendar list.
+
+    The updated table is written to a new location (out_dir, or a fresh folder under
+    the checkpoint folder), never over the activity it was computed from.
+    """
+    from rollcall.session import scratch_path
+    from rollcall.sources import storage
+
     act = chain.employee_activity(spark, root)
-    return activity.mark_validated(act, activity.reconcile(act, chain.absence_list(spark, root)))
+    marked = activity.mark_validated(act, activity.reconcile(act, chain.absence_list(spark, root)))
+    return storage.publish(marked, out_dir or scratch_path(spark, "employee-activity-validated"))
 
 
 def activity_on_day(spark: SparkSession, root: str, name: str | None = None, day: dt.date | str = DEFAULT_DAY

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.hours import from_cents, seconds_to_cents
+from rollcall.session import cut_lineage
 
 # Hours charged when an event has no exact local start and end (all-day, UTC, missing).
 DEFAULT_EVENT_HOURS = 8
@@ -111,7 +112,7 @@ def grid_dates(cells: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
 
 def absence_list(charges: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
     """Dense (attendees, date, absent_hours): every charged person on every charged date."""
-    cells = person_day_cents(charges).persist()
+    cells = cut_lineage(person_day_cents(charges), "absence-cells")
     maps = person_maps(cells)
     dates = grid_dates(cells, max_dates)
     grid = maps.crossJoin(dates)
