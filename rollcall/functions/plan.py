@@ -15,3 +15,17 @@ def fence(df: DataFrame) -> DataFrame:
     matters when the value is an expensive parse of a whole file.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row DataFrame to every row of df.
+
+    The one row is broadcast and matched on a constant key, so this is a broadcast hash
+    join against a single row: no pairs are formed beyond one per row of df.
+    """
+    key = "_attach_key"
+    return (
+        df.withColumn(key, F.lit(1))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+        .drop(key)
+    )

@@ -3,7 +3,7 @@
 Each event charges its full hours to every attendee on the event's start date. The
 absence list is dense: every person charged anywhere gets a row for every date on
 which anyone was charged, zero where they were not. The grid is built per person
-from a bounded per-person map (at most one entry per calendar date) crossed with the
+from a bounded per-person map (at most one entry per calendar date) exploded over the
 broadcast list of dates, so neither a hot person nor the grid itself is shuffled.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.hours import from_cents, seconds_to_cents
+from rollcall.functions.plan import attach_row
 from rollcall.session import cut_lineage
 
 # Hours charged when an event has no exact local start and end (all-day, UTC, missing).
@@ -102,20 +103,27 @@ def person_maps(cells: DataFrame) -> DataFrame:
 
 
 def grid_dates(cells: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
-    """Distinct charged dates, checked against max_dates before they are broadcast."""
+    """One row holding the sorted distinct charged dates, checked against max_dates first.
+
+    The dates are bounded by the calendar, not by the number of events or people; the
+    check makes that bound explicit before the row is broadcast.
+    """
     dates = cells.select("date").distinct()
     n = dates.count()
     if n > max_dates:
         raise ValueError(f"{n} distinct absence dates exceed the broadcast bound of {max_dates}")
-    return F.broadcast(dates)
+    return dates.agg(F.sort_array(F.collect_list("date")).alias("dates"))
 
 
 def absence_list(charges: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
-    """Dense (attendees, date, absent_hours): every charged person on every charged date."""
+    """Dense (attendees, date, absent_hours): every charged person on every charged date.
+
+    Each person's row carries its date -> hours map and the broadcast list of dates and
+    is exploded over the list, so the grid is generated where the person's row lives.
+    """
     cells = cut_lineage(person_day_cents(charges), "absence-cells")
-    maps = person_maps(cells)
-    dates = grid_dates(cells, max_dates)
-    grid = maps.crossJoin(dates)
+    per_person = attach_row(person_maps(cells), grid_dates(cells, max_dates))
+    grid = per_person.select("attendees", "by_date", F.explode("dates").alias("date"))
     return grid.select(
         "attendees",
         "date",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.plan import attach_row
 from rollcall.functions.text import match_key
 
 
@@ -22,12 +23,11 @@ def absence_forecast(star: DataFrame, months: int = 6) -> DataFrame:
         F.col("absent_hours").cast("decimal(18,2)").alias("_h"),
     )
     last = monthly.agg(F.max("_m").alias("_last"))
-    window = F.broadcast(
-        last.select(F.explode(F.sequence(F.col("_last") - (months - 1), F.col("_last"))).alias("_m"), "_last")
-    )
     depts = monthly.groupBy("_k").agg(F.min("department").alias("department"))
     sums = monthly.groupBy("_k", "_m").agg(F.sum("_h").cast("double").alias("_y"))
-    grid = depts.crossJoin(window)
+    grid = attach_row(depts, last).select(
+        "_k", "department", "_last", F.explode(F.sequence(F.col("_last") - (months - 1), F.col("_last"))).alias("_m")
+    )
     cells = grid.join(sums, ["_k", "_m"], "left").select(
         "_k", "department", "_last", (F.col("_m") - F.col("_last")).cast("double").alias("_x"),
         F.coalesce("_y", F.lit(0.0)).alias("_y"),

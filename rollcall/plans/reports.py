@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date, month_name, week_number
 from rollcall.functions.hours import HUNDREDTHS, avg_hours, sum_hours
+from rollcall.functions.plan import attach_row
 from rollcall.functions.text import match_key
 
 
@@ -84,7 +85,8 @@ def department_monthly_hours(
         F.sum(F.col("present_hours").cast(HUNDREDTHS)).alias("_p"),
         F.sum(F.col("absent_hours").cast(HUNDREDTHS)).alias("_a"),
     )
-    grid = F.broadcast(months).crossJoin(depts)
+    month_list = months.agg(F.collect_list(F.struct("year", "month", "month_name")).alias("_months"))
+    grid = attach_row(depts, month_list).select("_k", "department", F.inline("_months"))
     cond = (grid["year"] == agg["year"]) & (grid["month"] == agg["month"]) & grid["_k"].eqNullSafe(agg["_k"])
     j = grid.join(agg, cond, "left")
     return j.select(
@@ -221,13 +223,20 @@ def missing_dates(
 ) -> DataFrame:
     """Every employee version and day of the range with no fact on that day.
 
-    The days of the range are bounded by the calendar and broadcast; the version side
-    stays partitioned, and the facts are reduced to distinct (employee, date) keys
-    before the anti join.
+    Every version row is exploded over the days of the range (a sequence, bounded by the
+    range), so no join forms the pairs; the facts are reduced to distinct (employee,
+    date) keys before the anti join.
     """
     lo, hi = as_date(start), as_date(end)
+    if hi < lo:
+        raise ValueError(f"date range ends before it starts: {lo} .. {hi}")
     days = dim_date.where(F.col("full_date").between(F.lit(lo), F.lit(hi))).select("date_id", "full_date")
-    grid = dim_employee.select("employee_id", "full_name").crossJoin(F.broadcast(days))
+    # Each version's row is exploded over the range's days; the days are then matched to
+    # the date dimension, which is bounded by the calendar and broadcast.
+    spread = dim_employee.select(
+        "employee_id", "full_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("full_date")
+    )
+    grid = spread.join(F.broadcast(days), "full_date")
     lo_id, hi_id = lo.year * 10000 + lo.month * 100 + lo.day, hi.year * 10000 + hi.month * 100 + hi.day
     have = fact.where(F.col("date_id").between(lo_id, hi_id)).select("employee_id", "date_id").distinct()
     missing = grid.join(have, ["employee_id", "date_id"], "left_anti")
@@ -266,23 +275,24 @@ def department_headcount_monthly(
 ) -> DataFrame:
     """Versions valid on the last day of each month in the range, per department group.
 
-    The month ends are a short list bounded by the range, broadcast against the
-    dimension with a range condition; no pair outside a version's interval is formed
-    in the output.
+    A version is valid on the last day of month m exactly when m lies between the month
+    of its start_date and the month before its end_date's month, so each version row is
+    exploded over those months (clipped to the range) and no join is needed.
     """
-    spark = dim_employee.sparkSession
     lo, hi = as_date(start), as_date(end)
-    months = (lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month - 1)
-    ends = spark.range(months[0], months[1] + 1).select(
-        F.last_day(F.make_date((F.col("id") / 12).cast("int"), (F.col("id") % 12 + 1).cast("int"), F.lit(1))).alias(
-            "_day"
-        )
-    )
-    pairs = dim_employee.join(
-        F.broadcast(ends), (F.col("start_date") <= F.col("_day")) & (F.col("_day") < F.col("end_date"))
+    lo_m, hi_m = lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month - 1
+
+    def month_index(c: str) -> Column:
+        return F.year(c) * 12 + F.month(c) - 1
+
+    first = F.greatest(month_index("start_date"), F.lit(lo_m))
+    last = F.least(month_index("end_date") - 1, F.lit(hi_m))
+    months = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    spread = dim_employee.select("department", F.explode(months).alias("_m"))
+    spread = spread.withColumns(
+        {"year": (F.col("_m") / 12).cast("int"), "month": (F.col("_m") % 12 + 1).cast("int")}
     )
-    pairs = pairs.withColumns({"year": F.year("_day").cast("int"), "month": F.month("_day").cast("int")})
-    g = text_grouped(pairs, ["department"], ["year", "month"], [F.count(F.lit(1)).alias("headcount")])
+    g = text_grouped(spread, ["department"], ["year", "month"], [F.count(F.lit(1)).alias("headcount")])
     return g.select("year", "month", "department", "headcount")
 
 

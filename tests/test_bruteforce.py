@@ -126,3 +126,21 @@ def test_hot_key_history(spark):
         hist, _ = scd2.apply_changes(dim, changes_df, chunk_ids=chunk_ids)
         got = sorted((r.employee_id, r.email.rstrip(" ").lower(), r.start_date, r.end_date) for r in hist.collect())
         assert got == want
+
+
+def test_department_headcount_monthly(spark, root):
+    dim = jobs.dim_employee_history(spark, root).collect()
+    want = Counter()
+    for y in (2024, 2025):
+        for m in range(1, 13):
+            day = dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)
+            if dt.date(2024, 9, 1) <= day <= dt.date(2025, 12, 31):
+                for r in dim:
+                    if r.start_date <= day < r.end_date:
+                        key = None if r.department is None else r.department.rstrip(" ").lower()
+                        want[(y, m, key)] += 1
+    got = Counter()
+    for r in jobs.department_headcount_monthly(spark, root).collect():
+        key = None if r.department is None else r.department.rstrip(" ").lower()
+        got[(r.year, r.month, key)] += r.headcount
+    assert got == want
