@@ -194,12 +194,12 @@ def running_present_hours(spark: SparkSession, root: str, start=None, end=None)
 
 def daily_median_present_hours(spark: SparkSession, root: str) -> DataFrame:
     w = chain.build(spark, root)
-    return reports.daily_median_present_hours(w.fact.join(F.broadcast(w.dim_date), "date_id"))
+    return reports.daily_median_present_hours(w.fact.join(w.dim_date, "date_id"))
 
 
 def approx_daily_median_present(spark: SparkSession, root: str) -> DataFrame:
     w = chain.build(spark, root)
-    return reports.approx_daily_median_present(w.fact.join(F.broadcast(w.dim_date), "date_id"))
+    return reports.approx_daily_median_present(w.fact.join(w.dim_date, "date_id"))
 
 
 def employee_day_detail(spark: SparkSession, root: str, employee_id: int = 1, day: dt.date | str = DEFAULT_DAY

@@ -127,7 +127,11 @@ def load_fact(activity: DataFrame, dim_employee: DataFrame, dim_course: DataFram
 
 
 def star(fact: DataFrame, dim_employee: DataFrame, dim_date: DataFrame, dim_course: DataFrame | None = None) -> DataFrame:
-    """Facts inner-joined to their employee version and date (and course when given)."""
+    """Facts inner-joined to their employee version and date (and course when given).
+
+    The dimensions are stored tables; Spark broadcasts them when their measured size is
+    under the broadcast threshold and shuffles both sides otherwise.
+    """
     s = fact.join(dim_employee, "employee_id").join(dim_date, "date_id")
     if dim_course is not None:
         s = s.join(dim_course, "course_id")

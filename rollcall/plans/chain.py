@@ -91,7 +91,7 @@ class Warehouse:
 
     def star(self, with_course: bool = False) -> DataFrame:
         return warehouse.star(
-            self.fact, self.dim_employee, F.broadcast(self.dim_date), self.dim_course if with_course else None
+            self.fact, self.dim_employee, self.dim_date, self.dim_course if with_course else None
         )
 
 
