@@ -208,3 +208,54 @@ def hierarchy(staff_rows):
             seen.add(m)
             cur, depth = m, depth + 1
     return sorted(out, key=repr)
+
+
+def session(name, landed_at, text):
+    """The meeting_sessions row of one file, or None when the file has no participant header."""
+    lines = [l[:-1] if l.endswith("\r") else l for l in text.split("\n")]
+
+    def first(prefix):
+        for l in lines:
+            if l.strip().startswith(prefix):
+                return l
+        return None
+
+    def second(l):
+        if l is None:
+            return None
+        f = fields(l)
+        return f[1] if len(f) > 1 else None
+
+    hdr = None
+    for i, l in enumerate(lines):
+        fs = [x.strip() for x in fields(l)]
+        if all(h in fs for h in HEADER):
+            hdr, pos = i, {h: fs.index(h) for h in HEADER}
+            break
+    if hdr is None:
+        return None
+    body = []
+    for l in lines[hdr + 1:]:
+        if re.match(r"[0-9]+\. ", l):
+            break
+        body.append(l)
+    counted = loaded = rejected = 0
+    for l in body:
+        f = fields(l)
+        if any(x != "" for x in f):
+            counted += 1
+        email = (f[pos["Email"]] if pos["Email"] < len(f) else "") or ""
+        if email.strip().lower() == "":
+            continue
+        dur = f[pos["In-Meeting Duration"]] if pos["In-Meeting Duration"] < len(f) else None
+        if bad_duration(dur):
+            rejected += 1
+        else:
+            loaded += 1
+    title = second(first("Meeting title"))
+    stated = second(first("Attended participants"))
+    stated = stated.strip() if stated is not None else None
+    count = int(stated) if stated is not None and re.fullmatch(r"[+-]?[0-9]{1,9}", stated) else None
+    return (name, landed_at, title.strip() if title is not None else None,
+            export_time(second(first("Start time"))), export_time(second(first("End time"))),
+            count, counted, loaded, rejected)

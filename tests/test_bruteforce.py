@@ -144,3 +144,10 @@ def test_department_headcount_monthly(spark, root):
         key = None if r.department is None else r.department.rstrip(" ").lower()
         got[(r.year, r.month, key)] += r.headcount
     assert got == want
+
+
+def test_meeting_sessions(spark, root):
+    files = {(r["file_name"], r["landed_at"], r["text"]) for r in _table(root, "meeting_exports")}
+    want = Counter(s for s in (bf.session(*f) for f in files) if s is not None)
+    got = Counter(tuple(r) for r in jobs.meeting_sessions(spark, root).collect())
+    assert got == want
