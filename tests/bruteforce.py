@@ -259,3 +259,43 @@ def session(name, landed_at, text):
     return (name, landed_at, title.strip() if title is not None else None,
             export_time(second(first("Start time"))), export_time(second(first("End time"))),
             count, counted, loaded, rejected)
+
+
+def export_events(feed_name, text):
+    """Exported event rows and issue rows of one feed."""
+    text = UNFOLD.sub("", text)
+    rows, issues = [], []
+    for block in re.findall(r"BEGIN:VEVENT(.*?)END:VEVENT", text, re.S):
+        lines = [l.strip() for l in re.split(r"\r?\n|\r", block)]
+
+        def value(prefix, last=True):
+            hits = [l for l in lines if l.startswith(prefix)]
+            if not hits:
+                return None
+            l = hits[-1] if last else hits[0]
+            return l.split(":", 1)[1] if ":" in l else None
+
+        def person(l):
+            m = re.search(r"CN=([^;:]*)", l)
+            return m.group(1) if m else None
+
+        att = [person(l) for l in lines if l.startswith("ATTENDEE;")]
+        orgs = [l for l in lines if l.startswith("ORGANIZER;")]
+        organizer = "" if not orgs else person(orgs[-1])
+        ev = dict(uid=value("UID", last=False), start=value("DTSTART"), end=value("DTEND"),
+                  title=value("SUMMARY"), categories=value("CATEGORIES"), description=value("DESCRIPTION"))
+        rows.append((feed_name, ev["uid"], ev["start"], ev["end"], ev["title"], ev["categories"],
+                     ev["description"], ", ".join(a for a in att if a is not None), organizer))
+
+        def missing(v):
+            return v is None or v == ""
+
+        if missing(ev["start"]) or missing(ev["end"]):
+            issues.append((feed_name, ev["uid"], "incomplete_times"))
+        if missing(ev["title"]):
+            issues.append((feed_name, ev["uid"], "no_title"))
+        if missing(ev["categories"]):
+            issues.append((feed_name, ev["uid"], "no_category"))
+        if not att and not orgs:
+            issues.append((feed_name, ev["uid"], "no_participants"))
+    return rows, issues

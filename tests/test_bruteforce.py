@@ -151,3 +151,13 @@ def test_meeting_sessions(spark, root):
     want = Counter(s for s in (bf.session(*f) for f in files) if s is not None)
     got = Counter(tuple(r) for r in jobs.meeting_sessions(spark, root).collect())
     assert got == want
+
+
+def test_calendar_export_and_issues(spark, root):
+    want_rows, want_issues = Counter(), Counter()
+    for f in {(r["feed_name"], r["fetched_at"], r["text"]) for r in _table(root, "calendar_feeds")}:
+        rows, issues = bf.export_events(f[0], f[2])
+        want_rows.update(rows)
+        want_issues.update(issues)
+    assert Counter(tuple(r) for r in jobs.calendar_events_export(spark, root).collect()) == want_rows
+    assert Counter(tuple(r) for r in jobs.event_issues(spark, root).collect()) == want_issues
