@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 

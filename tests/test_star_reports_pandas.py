@@ -4,7 +4,6 @@ import datetime as dt
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 import pytest
 
 from rollcall import jobs
