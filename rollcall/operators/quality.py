@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +114,8 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
         jump.where(F.col("end_status").isNotNull()).select(F.col("id").alias("target"), "end_status")
     )
     state = jump.select("id", "target", "links")
-    n = state.count()
-    rounds = max_rounds or (math.ceil(math.log2(max(n, 2))) + 2)
+    # Each productive round doubles the reach of every jump, so 64 rounds cover any chain.
+    rounds = max_rounds or 64
     # Rows whose jump already lands on a chain end never change again; only the
     # others take part in further rounds, so short chains finish in a few rounds.
     state = cut_lineage(state, "hierarchy")
