@@ -60,9 +60,7 @@ def absence_list(spark: SparkSession, root: str) -> DataFrame:
     return stored(spark, root, "absence-list", ("calendar_feeds",), (), lambda: absence.absence_list(charges(spark, root)))
 
 
-def employee_activity(
-    spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT, att: DataFrame | None = None
-) -> DataFrame:
+def employee_activity(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
     return stored(
         spark, root, "employee-activity", ("meeting_exports", "calendar_feeds", "staff"), (loaded_at,),
         lambda: activity.employee_activity(
