@@ -120,3 +120,19 @@ def test_department_monthly_hours(spark, star):
     got = {(r.year, r.month, key(r.department)): (round(r.total_present_hours * 100), round(r.total_absent_hours * 100))
            for r in jobs.department_monthly_hours(spark, root).collect()}
     assert got == want
+
+
+def test_day_lookups(spark, star):
+    root, s, _, _, _ = star
+    pick = s.sort_values(["employee_id", "full_date"]).iloc[len(s) // 2]
+    emp_id, day = int(pick["employee_id"]), pick["full_date"]
+    want = s[(s["employee_id"] == emp_id) & (s["full_date"] == day)]
+    got = jobs.employee_day_detail(spark, root, emp_id, day).collect()
+    assert sorted(r.activity_id for r in got) == sorted(want["activity_id"])
+    assert [r.present_hours for r in got] == sorted((r.present_hours for r in got), reverse=True)
+    name = pick["full_name"]
+    act = jobs.employee_activity_build(spark, root)
+    expected = [r for r in act.collect()
+                if r.employee_name.rstrip(" ").lower() == name.rstrip(" ").lower() and r.activity_date == day]
+    looked_up = jobs.activity_on_day(spark, root, name.upper() + "  ", day).collect()
+    assert sorted(map(tuple, looked_up), key=repr) == sorted(map(tuple, expected), key=repr)
