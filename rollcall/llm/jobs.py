@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, chat_perspectives, decontamination, sharding
+from rollcall.llm import bpe, chat_perspectives, decontamination, near_duplicates, sharding
 
 SHARDS = 24
 
@@ -52,3 +52,10 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered from each participant's side."""
     return chat_perspectives.perspectives(table(spark, root, "conversations"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near-duplicates; the one with the smallest id is kept."""
+    found = near_duplicates.near_duplicates(table(spark, root, "documents"))
+    return found.select(
+        F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))

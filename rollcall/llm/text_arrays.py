@@ -55,3 +55,59 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
+_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+
+
+class Powers:
+    """Powers of an odd base and of its inverse modulo 2**64, grown as texts need them."""
+
+    def __init__(self, base: int = BASE):
+        self.base, self.inverse = base, pow(base, -1, 2**64)
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def reach(self, n: int) -> None:
+        while len(self.up) < n:
+            step = len(self.up)
+            self.up = np.concatenate([self.up, self.up * np.uint64(pow(self.base, step, 2**64))])
+            self.down = np.concatenate([self.down, self.down * np.uint64(pow(self.inverse, step, 2**64))])
+
+
+_POWERS = Powers()
+
+
+def prefix_hashes(raw: np.ndarray) -> np.ndarray:
+    """n + 1 running sums from which `span_hashes` takes the hash of any run of bytes."""
+    _POWERS.reach(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_CODES[raw] * _POWERS.up[:len(raw)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs [start, end); equal runs hash alike wherever they lie."""
+    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all white-space separated words, and the number of words of each text."""
+    inside = np.zeros(len(raw) + 1, bool)
+    inside[:-1] = ~_SPACE[raw]
+    before = np.zeros(len(raw) + 1, bool)
+    before[1:] = inside[:-1]
+    before[offsets] = False
+    starts = np.flatnonzero(inside & ~before)
+    after = inside.copy()
+    after[offsets] = False
+    ends = np.flatnonzero(inside[:-1] & ~after[1:]) + 1
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def folded(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[raw]
