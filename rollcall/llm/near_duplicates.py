@@ -138,9 +138,11 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
     classes = cut_lineage(
         sketched.where("n_shingles > 0 and doc is not null").groupBy(*set_key)
         .agg(F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.count("*").alias("copies")), "classes")
-    member = classes.select("node", F.struct("node", "n_shingles", "bits", "bands").alias("of"), F.posexplode("bands").alias("band", "value"))
+    member = classes.select("node", F.posexplode("bands").alias("band", "value"))
     shared = member.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
-    member = cut_lineage(member.join(shared, ["band", "value"]), "bands")
+    member = cut_lineage(member.join(shared, ["band", "value"]), "shared")
+    signed = classes.select("node", F.struct("node", "n_shingles", "bits", "bands").alias("of"))
+    member = cut_lineage(member.join(signed, "node"), "bands")
     texts = docs.select(F.col(doc).alias("node"), F.col(text).alias("body"))
     texts = cut_lineage(texts.join(member.select("node").distinct(), "node", "left_semi"), "candidates")
 
