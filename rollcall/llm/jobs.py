@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, chat_perspectives, decontamination, near_duplicates, sharding
+from rollcall.llm import bpe, chat_perspectives, decontamination, language_id, near_duplicates, repeated_passages, sharding
 
 SHARDS = 24
 
@@ -59,3 +59,20 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = near_duplicates.near_duplicates(table(spark, root, "documents"))
     return found.select(
         F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from the labelled documents outside fold 2."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(language_id.fold() == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur twice."""
+    found = repeated_passages.remove_repeated(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -140,27 +140,29 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
         .agg(F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.count("*").alias("copies")), "classes")
     member = classes.select("node", F.posexplode("bands").alias("band", "value"))
     shared = member.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
-    member = cut_lineage(member.join(shared, ["band", "value"]), "shared")
-    signed = classes.select("node", F.struct("node", "n_shingles", "bits", "bands").alias("of"))
-    member = cut_lineage(member.join(signed, "node"), "bands")
+    member = cut_lineage(member.join(shared, ["band", "value"]), "bands")
+    signed = classes.select("node", F.struct("n_shingles", "bits", "bands").alias("of"))
+    signed = cut_lineage(signed.join(member.select("node").distinct(), "node", "left_semi"), "signatures")
+    of_a, of_b = (signed.select(F.col("node").alias(c), F.col("of").alias(f"of_{c}")) for c in ("a", "b"))
     texts = docs.select(F.col(doc).alias("node"), F.col(text).alias("body"))
     texts = cut_lineage(texts.join(member.select("node").distinct(), "node", "left_semi"), "candidates")
 
     found = tested = joined = None
     labelled = member.withColumn("label", F.col("node"))
     for turn in range(HUB_ROUNDS + 1):
-        hub = F.min_by(F.struct("of", "label"), F.xxhash64("node", F.lit(turn)))
-        bucket = labelled.groupBy("band", "value", "label").agg(F.count("*").alias("n"), hub.alias("hub"))
+        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label")).alias("hub")
+        bucket = labelled.groupBy("band", "value", "label").agg(F.count("*").alias("n"), hub)
         bucket = bucket.groupBy("band", "value").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("labels"),
-            F.min_by("hub", F.xxhash64("hub.label", F.lit(turn))).alias("hub"))
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("labels"), F.min("hub").alias("hub"))
         bucket = cut_lineage(bucket.where("labels > 1"), "hubs")
         size = bucket.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not size[0]:
             break
         rest = turn == HUB_ROUNDS or (turn and size[1] <= 4 * size[0])  # the pairs left over are compared one by one
-        members = labelled.join(bucket.select("band", "value", "hub"), ["band", "value"])
+        labelled = cut_lineage(labelled.join(bucket.select("band", "value", "hub"), ["band", "value"]), "open")
+        member = labelled.select("band", "value", "node")
         if rest:
+            members = labelled.join(signed, "node")
             x, y = members.alias("x"), members.alias("y")
             same = F.zip_with("x.of.bands", "y.of.bands", lambda p, q: p == q)
             pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.label") < F.col("y.label"))
@@ -168,9 +170,8 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
                            & (F.array_position(same, True) == F.col("x.band") + 1))  # in the first band that they share
             pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         else:
-            pairs = members.where((F.col("hub.label") != F.col("label")) & may_be_similar(F.col("of"), F.col("hub.of"), percent))
-            pairs = pairs.select(F.col("node").alias("a"), F.col("hub.of.node").alias("b"))
-        pairs = pairs.distinct()
+            pairs = labelled.where(F.col("hub.label") != F.col("label")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+            pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
