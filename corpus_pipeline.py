@@ -22,8 +22,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs).where(F.col("doc") != F.col("component")).select("doc")
-    return docs.join(found.distinct(), F.col("doc_id") == F.col("doc"), "left_anti")
+    found = near_duplicates.near_duplicates(docs).where(F.col("doc") != F.col("component")).select(F.col("doc").alias("_copy"))
+    return docs.join(found.distinct(), F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

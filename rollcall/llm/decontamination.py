@@ -108,6 +108,5 @@ def measure(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: st
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Drop the documents that hold a benchmark window; the rest keep all columns."""
-    found = find_windows(docs, benchmark, doc, text).select("doc", "text_hash").distinct()
-    same = F.col(doc).eqNullSafe(F.col("doc")) if doc != "doc" else docs[doc].eqNullSafe(found["doc"])
-    return docs.join(found, same & (F.xxhash64(docs[text]) == found["text_hash"]), "left_anti")
+    found = find_windows(docs, benchmark, doc, text).select(F.col("doc").alias("_found"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(found, F.col(doc).eqNullSafe(F.col("_found")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")

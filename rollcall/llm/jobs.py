@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, chat_perspectives, decontamination, language_id, near_duplicates, repeated_passages, sharding
+from rollcall.llm import bpe, chat_perspectives, decontamination, language_id, licenses, main_text, near_duplicates
+from rollcall.llm import quality_thresholds, repeated_passages, sharding
 
 SHARDS = 24
 
@@ -76,3 +77,23 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice or text in the documents."""
+    return licenses.scan(table(spark, root, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract(table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measures and whether it passes the quality rules, with cutoffs by language."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    good = docs.join(labels.where("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    cutoffs = quality_thresholds.choose_cutoffs(quality_thresholds.measure(good), "lang")
+    judged = quality_thresholds.judge(quality_thresholds.measure(docs), cutoffs, "lang")
+    return judged.select("doc_id", *quality_thresholds.MEASURES, "base_failed", "kept")
