@@ -30,7 +30,7 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHE_WORDS = 400_000  # encoded words a task remembers before it starts anew; affects speed only
+CACHE_WORDS = 250_000  # encoded words a task remembers before it starts anew; affects speed only
 NONE = np.int32(2**31 - 1)
 
 
@@ -206,7 +206,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     @F.arrow_udf(ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, counts, packed = Encoder(Vocabulary(content.value)), [], []
-        for piece, last in slices(batches, 24 << 20):
+        for piece, last in slices(batches, 8 << 20):
             for ids in encoder.encode(piece.to_pylist()):
                 counts.append(len(ids))
                 packed.append(ids.astype("<u4").tobytes())

@@ -90,6 +90,8 @@ class Model:
                     place = np.minimum(np.searchsorted(self.backoff_keys[n - 1], context), len(self.backoff_keys[n - 1]) - 1)
                     found = (self.backoff_keys[n - 1][place] == context)[:, None]
                     carried[back] += np.where(found, self.backoff[n - 1][place], 0.0)
+                if n == 1:
+                    carried[kept] += self.backoff[0][0]
                 left, carried = left[kept], carried[kept]
             total += (carried - np.log(ALPHABET)).sum(0)
         return -total / max(1, len(codes) - 1)
