@@ -31,6 +31,7 @@ WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 CACHE_WORDS = 250_000  # encoded words a task remembers before it starts anew; affects speed only
+MERGED_AT_ONCE = 60_000  # words that share one pair index; bounds memory
 NONE = np.int32(2**31 - 1)
 
 
@@ -169,10 +170,13 @@ class Encoder:
     def learn(self) -> None:
         """Merge the words seen since the last call."""
         new = list(self.known)[self.done:] if self.done else list(self.known)
-        if not new:
-            return
-        plain = [b"" if isinstance(w, tuple) else w.encode() for w in new]
-        tokens, lengths = merge_words(self.vocabulary, plain)
+        for at in range(0, len(new), MERGED_AT_ONCE):
+            self.add(new[at:at + MERGED_AT_ONCE])
+        self.done = len(self.known)
+
+    def add(self, new: list) -> None:
+        """Append the tokens of some words."""
+        tokens, lengths = merge_words(self.vocabulary, [b"" if isinstance(w, tuple) else w.encode() for w in new])
         special = [i for i, w in enumerate(new) if isinstance(w, tuple)]
         if special:
             ids = [self.vocabulary.special[new[i][0]] for i in special]
@@ -181,7 +185,6 @@ class Encoder:
         self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.tokens = np.concatenate([self.tokens, tokens.astype(np.int32)])
-        self.done = len(self.known)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -206,7 +209,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     @F.arrow_udf(ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, counts, packed = Encoder(Vocabulary(content.value)), [], []
-        for piece, last in slices(batches, 8 << 20):
+        for piece, last in slices(batches):
             for ids in encoder.encode(piece.to_pylist()):
                 counts.append(len(ids))
                 packed.append(ids.astype("<u4").tobytes())

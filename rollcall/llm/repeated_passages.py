@@ -26,7 +26,6 @@ from rollcall.session import cut_lineage
 LENGTH = 200
 ANCHOR, FRONT = 16, 150  # an anchor's bytes, and the places of a window where it may start
 CORE = LENGTH - FRONT + 1
-SLICE = 2 << 20
 
 
 def anchors(sums: np.ndarray, size: int) -> np.ndarray:
@@ -46,7 +45,7 @@ def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(core, whole, doc, first, windows) for each run of windows with one anchor."""
     for batch in batches:
         done = 0
-        for piece, _ in slices([batch.column("text")], SLICE):
+        for piece, _ in slices([batch.column("text")]):
             docs = batch.column("doc").slice(done, len(piece))
             done += len(piece)
             raw, offsets = buffer_of(piece)
