@@ -20,8 +20,11 @@ def sum_hours(c: Column | str) -> Column:
 
 
 def avg_hours(c: Column | str, scale: int = 2) -> Column:
-    """Exact mean, rounded half away from zero to `scale` decimals, as a double."""
-    return F.round(F.avg(col_of(c).cast(HUNDREDTHS)), scale).cast("double")
+    """Exact mean, rounded once, half away from zero, to `scale` (2 or more) decimals, as a double."""
+    total = F.sum(cents(c)) * 10 ** (scale - 2)
+    n = F.count(col_of(c))
+    doubled = F.abs(total) * 2 + n
+    return F.when(n > 0, F.signum(total) * (doubled - doubled % (2 * n)) / (2 * n) / 10**scale)
 
 
 def cents(c: Column | str) -> Column:

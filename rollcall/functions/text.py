@@ -15,8 +15,9 @@ WHITESPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# One CSV field: a double-quoted field with doubled inner quotes, or a run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted field with doubled inner quotes, or a run of non-commas.
+# Possessive quantifiers keep the match from backtracking, however long a quoted field is.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def col_of(c: Column | str) -> Column:
@@ -59,7 +60,7 @@ def csv_fields(line: Column | str) -> Column:
     Quoted fields keep their commas and have doubled quotes collapsed, as RFC 4180
     readers do; an empty line gives one empty field.
     """
-    raw = F.regexp_extract_all(col_of(line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col_of(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, _unquote)
 
 

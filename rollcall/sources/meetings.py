@@ -62,23 +62,28 @@ def export_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
+# Whole hours or minutes; longer numbers are no durations and their lines are rejected.
+_WHOLE = r"^0*([0-9]{1,6})"
+
+
 def duration_minutes(text: Column) -> Column:
     """Sum of space-separated 'Nh' (N hours) and 'Nm' (N minutes) tokens; seconds and others count 0."""
     tokens = F.split(F.coalesce(text, F.lit("")), " ")
-    return F.aggregate(
+    total = F.aggregate(
         tokens,
         F.lit(0).cast("long"),
         lambda acc, t: acc
-        + F.when(t.rlike(r"^[0-9]+h$"), F.regexp_extract(t, r"^([0-9]+)", 1).cast("long") * 60)
-        .when(t.rlike(r"^[0-9]+m$"), F.regexp_extract(t, r"^([0-9]+)", 1).cast("long"))
+        + F.when(t.rlike(_WHOLE + "h$"), F.regexp_extract(t, _WHOLE, 1).cast("long") * 60)
+        .when(t.rlike(_WHOLE + "m$"), F.regexp_extract(t, _WHOLE, 1).cast("long"))
         .otherwise(0),
-    ).cast("int")
+    )
+    return F.least(total, F.lit(2**31 - 1)).cast("int")
 
 
 def bad_duration(text: Column) -> Column:
-    """True when a token mentions hours or minutes but is not an integer and that one letter."""
+    """True when a token mentions hours or minutes but is not a whole number of up to six digits and that letter."""
     tokens = F.split(F.coalesce(text, F.lit("")), " ")
-    return F.exists(tokens, lambda t: t.rlike("[hm]") & ~t.rlike(r"^[0-9]+[hm]$"))
+    return F.exists(tokens, lambda t: t.rlike("[hm]") & ~t.rlike(_WHOLE + "[hm]$"))
 
 
 def _lines(text: Column) -> Column:
