@@ -36,6 +36,7 @@ def slices(batches: Iterator[pa.Array], size: int = SLICE_BYTES) -> Iterator[tup
             start = stop
             if start >= len(column):
                 break
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
