@@ -4,11 +4,14 @@ Each 200-byte window is represented by an anchor, the smallest hashed 16-byte ru
 Equal windows have equal anchors at equal places, so only windows whose anchors agree on the bytes
 that all their windows share (the core) can be equal. Neighbouring windows with one anchor form a
 segment. A segment that occurs twice as a whole is repeated. Where one core has different segments,
-one of each kind has its windows compared one by one. All equality is by 64-bit hashes of whole runs.
+one of each kind is cut into blocks of STEP windows by their distance from the anchor, and the blocks
+are compared in the same way by the longer run that their windows share. Only blocks that agree on it
+and still differ have their windows compared one by one. All equality is by 64-bit hashes of whole runs.
 
 Texts are their UTF-8 bytes; null and short texts have no windows and stay whole. Matches never
 cross documents, overlaps count, and every occurrence goes. Ids are unique but for repeated rows,
-which are copies of each other. Texts without an id stay whole, but count as another occurrence.
+which are copies of each other. Texts without an id stay whole; their segments count as another
+occurrence of equal segments.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from rollcall.session import cut_lineage
 LENGTH = 200
 ANCHOR, FRONT = 16, 150  # an anchor's bytes, and the places of a window where it may start
 CORE = LENGTH - FRONT + 1
+STEP = 15  # windows of a block
 
 
 def anchors(sums: np.ndarray, size: int) -> np.ndarray:
@@ -41,8 +45,18 @@ def anchors(sums: np.ndarray, size: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+COLUMNS = ["core", "whole", "doc", "first", "windows", "back"]
+
+
+def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, np.ndarray, list[dict]]]:
+    """Each document's id, bytes and listed runs of windows."""
+    for batch in batches:
+        for doc, text, runs in zip(*(batch.column(c) for c in ("doc", "text", "runs"))):
+            yield doc, np.frombuffer(text.as_py().encode(), np.uint8), runs.as_py()
+
+
 def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(core, whole, doc, first, windows) for each run of windows with one anchor."""
+    """(core, whole, doc, first, windows, back) for each run of windows with one anchor, `back` bytes after the first start."""
     for batch in batches:
         done = 0
         for piece, _ in slices([batch.column("text")]):
@@ -65,38 +79,61 @@ def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             core = span_hashes(sums, anchor, anchor + CORE)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), docs.take(pa.array(owner)),
-                 pa.array(low - offsets[owner]), pa.array(windows.astype(np.int32))], ["core", "whole", "doc", "first", "windows"])
+                 pa.array(low - offsets[owner]), pa.array(windows.astype(np.int16)), pa.array((anchor - low).astype(np.int16))], COLUMNS)
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same columns for each block of the listed segments; a block's core is the run that all its windows hold."""
+    for doc, raw, runs in listed(batches):
+        sums = prefix_hashes(raw)
+        first, windows, back = (np.array([r[c] for r in runs]) for c in ("first", "windows", "back"))
+        starts, run = ragged(first, windows), np.repeat(np.arange(len(runs)), windows)
+        anchor = (first + back)[run]
+        block = (anchor - starts) // STEP
+        head = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (run[1:] != run[:-1])])
+        count = np.diff(np.r_[head, len(starts)])
+        low, anchor, last = starts[head], anchor[head], (anchor - block * STEP)[head]
+        core, whole = span_hashes(sums, last, last - STEP + 1 + LENGTH), span_hashes(sums, low, low + count + LENGTH - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), pa.array([doc.as_py()] * len(low), doc.type), pa.array(low),
+             pa.array(count.astype(np.int16)), pa.array((anchor - low).astype(np.int16))], COLUMNS)
 
 
 def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(hash, doc, start) of every window in the listed segments of each text."""
-    for batch in batches:
-        for doc, text, runs in zip(*(batch.column(c) for c in ("doc", "text", "runs"))):
-            raw, _ = buffer_of(pa.array([text.as_py()], pa.string()))
-            runs = runs.as_py()
-            at = ragged(np.array([r["first"] for r in runs]), np.array([r["windows"] for r in runs]))
-            found = span_hashes(prefix_hashes(raw), at, at + LENGTH)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array([doc.as_py()] * len(at), doc.type), pa.array(at)], ["hash", "doc", "start"])
+    """(hash, doc, start) of every window in the listed blocks of each text."""
+    for doc, raw, runs in listed(batches):
+        at = ragged(np.array([r["first"] for r in runs]), np.array([r["windows"] for r in runs]))
+        found = span_hashes(prefix_hashes(raw), at, at + LENGTH)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array([doc.as_py()] * len(at), doc.type), pa.array(at)], ["hash", "doc", "start"])
+
+
+def compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that occur twice as a whole, and by document one run of each kind whose core has several kinds."""
+    kinds = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in COLUMNS[2:]])
+    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
+    kinds = cut_lineage(kinds.join(cores.select("core", "kinds"), "core"), "kinds")
+    spans = found.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"]).select(
+        "doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("end"))
+    differing = kinds.where("kinds > 1 and doc is not null").groupBy(F.col("doc").alias("of")).agg(
+        F.collect_list(F.struct("first", "windows", "back")).alias("runs"))
+    return spans, differing
 
 
 def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, start, end) in bytes; together these spans cover exactly the repeated windows."""
     source = docs.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
-    found = cut_lineage(source.mapInArrow(segments, f"core bigint, whole bigint, doc {kind}, first bigint, windows int"), "segments")
-    kinds = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "windows")).alias("example"))
-    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
-    kinds = cut_lineage(kinds.join(cores, "core").select("core", "whole", "copies", "kinds", "example"), "kinds")
-    spans = found.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"]).select(
-        "doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("end"))
-    examples = kinds.where("kinds > 1 and example.doc is not null").groupBy(F.col("example.doc").alias("of")).agg(
-        F.collect_list(F.struct("example.first", "example.windows")).alias("runs"))
-    windows = source.join(examples, F.col("doc") == F.col("of")).select("doc", "text", "runs").mapInArrow(
-        window_hashes, f"hash bigint, doc {kind}, start bigint")
-    windows = cut_lineage(windows, "windows")
+    runs = f"core bigint, whole bigint, doc {kind}, first bigint, windows smallint, back smallint"
+
+    def texts_of(differing: DataFrame) -> DataFrame:
+        return source.join(differing, F.col("doc") == F.col("of")).select("doc", "text", "runs")
+
+    spans, differing = compare(cut_lineage(source.mapInArrow(segments, runs), "segments"))
+    finer, differing = compare(cut_lineage(texts_of(differing).mapInArrow(blocks, runs), "blocks"))
+    windows = cut_lineage(texts_of(differing).mapInArrow(window_hashes, f"hash bigint, doc {kind}, start bigint"), "windows")
     twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = windows.join(twice, "hash").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
-    return spans.unionByName(single)
+    return spans.unionByName(finer).unionByName(single)
 
 
 def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
