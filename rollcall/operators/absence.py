@@ -19,9 +19,6 @@ from rollcall.session import cut_lineage
 # Hours charged when an event has no exact local start and end (all-day, UTC, missing).
 DEFAULT_EVENT_HOURS = 8
 
-# Upper bound on the number of distinct dates that may be broadcast to build the grid.
-MAX_GRID_DATES = 200_000
-
 _LOCAL_TIME = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$"
 
 
@@ -102,27 +99,23 @@ def person_maps(cells: DataFrame) -> DataFrame:
     )
 
 
-def grid_dates(cells: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
-    """One row holding the sorted distinct charged dates, checked against max_dates first.
+def grid_dates(cells: DataFrame) -> DataFrame:
+    """One row holding the sorted distinct charged dates.
 
-    The dates are bounded by the calendar, not by the number of events or people; the
-    check makes that bound explicit before the row is broadcast.
+    Dates are read from eight digits, so there are at most 3.65 million of them (15 MB),
+    however many events or people there are; that bounds what is broadcast.
     """
-    dates = cells.select("date").distinct()
-    n = dates.count()
-    if n > max_dates:
-        raise ValueError(f"{n} distinct absence dates exceed the broadcast bound of {max_dates}")
-    return dates.agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    return cells.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
 
 
-def absence_list(charges: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFrame:
+def absence_list(charges: DataFrame) -> DataFrame:
     """Dense (attendees, date, absent_hours): every charged person on every charged date.
 
     Each person's row carries its date -> hours map and the broadcast list of dates and
     is exploded over the list, so the grid is generated where the person's row lives.
     """
     cells = cut_lineage(person_day_cents(charges), "absence-cells")
-    per_person = attach_row(person_maps(cells), grid_dates(cells, max_dates))
+    per_person = attach_row(person_maps(cells), grid_dates(cells))
     grid = per_person.select("attendees", "by_date", F.explode("dates").alias("date"))
     return grid.select(
         "attendees",
@@ -131,16 +124,14 @@ def absence_list(charges: DataFrame, max_dates: int = MAX_GRID_DATES) -> DataFra
     )
 
 
-def absence_matrix(charges: DataFrame, max_dates: int = 10_000) -> DataFrame:
+def absence_matrix(charges: DataFrame) -> DataFrame:
     """Person by date matrix: one double column per charged date, ascending, zeros kept.
 
     The column names are data (ISO dates), so the date list is read once on the
-    driver; it is bounded by max_dates (Spark's own pivot bound).
+    driver; the calendar bounds it.
     """
     cells = person_day_cents(charges)
-    dates = [r[0] for r in cells.select("date").distinct().orderBy("date").limit(max_dates + 1).collect()]
-    if len(dates) > max_dates:
-        raise ValueError(f"more than {max_dates} dates; the matrix would be too wide")
+    dates = [r[0] for r in cells.select("date").distinct().orderBy("date").collect()]
     maps = person_maps(cells)
     return maps.select(
         "attendees",

@@ -9,8 +9,10 @@ from rollcall.functions.plan import attach_row
 from rollcall.functions.text import match_key
 
 
-def absence_forecast(star: DataFrame, months: int = 6) -> DataFrame:
-    """Least-squares linear trend over each department's last `months` months, one month ahead.
+def absence_forecast(star: DataFrame) -> DataFrame:
+    """Least-squares linear trend over the whole history of each department, one month ahead.
+
+    The history runs from the first to the last month with activity in any department.
 
     Monthly absent hours per department group (missing months count 0) are reduced to
     the five sums of a simple regression, so the fit is one aggregation; the forecast is
@@ -22,11 +24,11 @@ def absence_forecast(star: DataFrame, months: int = 6) -> DataFrame:
         (F.col("year") * 12 + F.col("month") - 1).alias("_m"),
         F.col("absent_hours").cast("decimal(18,2)").alias("_h"),
     )
-    last = monthly.agg(F.max("_m").alias("_last"))
+    last = monthly.agg(F.min("_m").alias("_first"), F.max("_m").alias("_last"))
     depts = monthly.groupBy("_k").agg(F.min("department").alias("department"))
     sums = monthly.groupBy("_k", "_m").agg(F.sum("_h").cast("double").alias("_y"))
     grid = attach_row(depts, last).select(
-        "_k", "department", "_last", F.explode(F.sequence(F.col("_last") - (months - 1), F.col("_last"))).alias("_m")
+        "_k", "department", "_last", F.explode(F.sequence("_first", "_last")).alias("_m")
     )
     cells = grid.join(sums, ["_k", "_m"], "left").select(
         "_k", "department", "_last", (F.col("_m") - F.col("_last")).cast("double").alias("_x"),

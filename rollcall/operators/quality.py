@@ -91,7 +91,7 @@ def attendance_duplicate_keys(attendance: DataFrame) -> DataFrame:
     return g.where("rows > 1").select("email", "date_day", "course", "rows")
 
 
-def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def manager_hierarchy(staff: DataFrame) -> DataFrame:
     """Top of each employee's management chain, its length, and broken chains and loops.
 
     Pointer doubling: every row keeps a jump (target, links) that doubles in length
@@ -114,8 +114,6 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
         jump.where(F.col("end_status").isNotNull()).select(F.col("id").alias("target"), "end_status")
     )
     state = jump.select("id", "target", "links")
-    # Each productive round doubles the reach of every jump, so 64 rounds cover any chain.
-    rounds = max_rounds or 64
     # Rows whose jump already lands on a chain end never change again; only the
     # others take part in further rounds, so short chains finish in a few rounds.
     state = cut_lineage(state, "hierarchy")
@@ -124,9 +122,7 @@ def manager_hierarchy(staff: DataFrame, max_rounds: int | None = None) -> DataFr
     pending = state.join(end_ids, "target", "left_anti")
     # Every round finishes the rows within twice the previous jump of an end, so a round
     # that finishes nobody leaves only rows that lie on or lead into a loop.
-    for _ in range(rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         lookup = done.unionByName(pending).select(
             F.col("id").alias("target"), F.col("target").alias("_t2"), F.col("links").alias("_l2")
         )

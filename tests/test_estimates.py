@@ -3,11 +3,12 @@
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall import jobs
-from rollcall.operators import generate
+from rollcall.operators import forecast, generate
 
 
 @pytest.fixture(scope="module")
@@ -72,4 +73,18 @@ def test_forecast_one_row_per_department(spark, root):
     assert len(depts) == len(rows)
     months = {(r.year, r.month) for r in rows}
     assert len(months) == 1
-    assert all(r.forecast_absent_hours >= 0 and r.months_used == 6 for r in rows)
+    assert all(r.forecast_absent_hours >= 0 and r.months_used > 0 for r in rows)
+
+
+def test_forecast_fits_every_month(spark):
+    """A rising department, and one whose only absences lie in the first of eight months."""
+    hours = {"rising": [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0], "early": [30.0] + [0.0] * 7, "falling": [9.0, 9.5, 6.0, 7.0, 5.0, 5.5, 4.0, 4.0]}
+    months = [(2024, 9), (2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3), (2025, 4)]
+    star = spark.createDataFrame(
+        [(d, y, m, h) for d, values in hours.items() for (y, m), h in zip(months, values) if h],
+        "department string, year int, month int, absent_hours double")
+    got = {r.department: r for r in forecast.absence_forecast(star).collect()}
+    for department, values in hours.items():
+        slope, start = np.polyfit(range(8), values, 1)
+        assert (got[department].year, got[department].month, got[department].months_used) == (2025, 5, 8)
+        assert got[department].forecast_absent_hours == pytest.approx(max(start + 8 * slope, 0.0), abs=0.006)
