@@ -29,6 +29,7 @@ ORDER = 4
 DISCOUNT = 0.75
 TRAINING_BYTES = 2_000_000  # text that a language's model is fitted on; more rows don't sharpen it
 ALPHABET = 50_000  # size of the uniform distribution below the single letters
+BLOCK = 1 << 16  # letters scored at once; bounds the memory that a long text takes
 MARGIN = 1.25  # a rejected text is this many times less predictable than the calibration texts
 
 
@@ -69,9 +70,8 @@ class Model:
     def entropies(self, codes: np.ndarray) -> np.ndarray:
         """Mean negative log-probability of each letter, one value per language."""
         total = np.zeros(len(self.languages))
-        first = 0
-        for block in range(1, len(codes), 1 << 20):  # bounds the memory that a long text takes
-            part = codes[max(0, block - ORDER + 1):block + (1 << 20)]
+        for block in range(1, len(codes), BLOCK):
+            part = codes[max(0, block - ORDER + 1):block + BLOCK]
             first = block - max(0, block - ORDER + 1)
             left = np.arange(first, len(part))
             carried = np.zeros((len(left), len(self.languages)))
