@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import as_date
 from rollcall.operators import absence, activity, quality, scd2, warehouse
 from rollcall.plans import chain, reports, source_reports
-from rollcall.sources import calendars, meetings
+from rollcall.session import scratch_path
+from rollcall.sources import meetings, storage
 from rollcall.sources.tables import read_source
 
 DEFAULT_DAY = dt.date(2025, 6, 2)
@@ -26,12 +27,12 @@ DEFAULT_DAY = dt.date(2025, 6, 2)
 
 def attendance_ingest(spark: SparkSession, root: str, loaded_at: dt.datetime = chain.DEFAULT_LOADED_AT) -> DataFrame:
     """Attendance rows of every landed meeting file (rejects left out)."""
-    return chain.attendance(spark, root, loaded_at)
+    return chain.store(spark, root, loaded_at).attendance()
 
 
 def meeting_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Files without a participant header and participant lines with an unreadable duration."""
-    return meetings.rejects(read_source(spark, root, "meeting_exports"))
+    return chain.store(spark, root).attendance_rejects()
 
 
 def meeting_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -40,47 +41,47 @@ def meeting_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.attendance_duplicate_keys(chain.attendance(spark, root))
+    return quality.attendance_duplicate_keys(chain.store(spark, root).attendance())
 
 
 def employee_monthly_attendance(spark: SparkSession, root: str) -> DataFrame:
-    return source_reports.employee_monthly_attendance(chain.attendance(spark, root))
+    return source_reports.employee_monthly_attendance(chain.store(spark, root).attendance())
 
 
 def course_daily_attendance(spark: SparkSession, root: str) -> DataFrame:
-    return source_reports.course_daily_attendance(chain.attendance(spark, root))
+    return source_reports.course_daily_attendance(chain.store(spark, root).attendance())
 
 
 def approx_course_reach(spark: SparkSession, root: str) -> DataFrame:
-    return source_reports.approx_course_reach(chain.attendance(spark, root))
+    return source_reports.approx_course_reach(chain.store(spark, root).attendance())
 
 
 def latest_attendance(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.latest_attendance(chain.attendance(spark, root), k)
+    return reports.latest_attendance(chain.store(spark, root).attendance(), k)
 
 
 # Calendar feeds ----------------------------------------------------------------------------
 
 def calendar_events_export(spark: SparkSession, root: str) -> DataFrame:
     """One row per calendar event with people reduced to names."""
-    return calendars.flatten_events(chain.calendar_events(spark, root))
+    return chain.store(spark, root).events_export()
 
 
 def event_issues(spark: SparkSession, root: str) -> DataFrame:
-    return calendars.event_issues(chain.calendar_events(spark, root))
+    return chain.store(spark, root).event_issues()
 
 
 def attendee_hours(spark: SparkSession, root: str) -> DataFrame:
-    return absence.attendee_hours(chain.charges(spark, root))
+    return absence.attendee_hours(chain.store(spark, root).charges())
 
 
 def calendar_absence_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The dense absence list: every charged person on every charged date."""
-    return chain.absence_list(spark, root)
+    return chain.store(spark, root).absence_list()
 
 
 def absence_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return absence.absence_matrix(chain.charges(spark, root))
+    return absence.absence_matrix(chain.store(spark, root).charges())
 
 
 # Enrichment and reconciliation -------------------------------------------------------------
@@ -88,11 +89,11 @@ def absence_matrix(spark: SparkSession, root: str) -> DataFrame:
 def employee_activity_build(
     spark: SparkSession, root: str, loaded_at: dt.datetime = chain.DEFAULT_LOADED_AT
 ) -> DataFrame:
-    return chain.employee_activity(spark, root, loaded_at)
+    return chain.store(spark, root, loaded_at).activity().drop("id")
 
 
 def reconcile_absences(spark: SparkSession, root: str) -> DataFrame:
-    return activity.reconcile(chain.employee_activity(spark, root), chain.absence_list(spark, root))
+    return activity.reconcile(chain.store(spark, root).activity().drop("id"), chain.store(spark, root).absence_list())
 
 
 def mark_validated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -101,11 +102,8 @@ def mark_validated(spark: SparkSession, root: str, out_dir: str | None = None) -
     The updated table is written to a new location (out_dir, or a fresh folder under
     the checkpoint folder), never over the activity it was computed from.
     """
-    from rollcall.session import scratch_path
-    from rollcall.sources import storage
-
-    act = chain.employee_activity(spark, root)
-    marked = activity.mark_validated(act, activity.reconcile(act, chain.absence_list(spark, root)))
+    act = chain.store(spark, root).activity().drop("id")
+    marked = activity.mark_validated(act, activity.reconcile(act, chain.store(spark, root).absence_list()))
     return storage.publish(marked, out_dir or scratch_path(spark, "employee-activity-validated"))
 
 
@@ -118,7 +116,7 @@ def activity_on_day(spark: SparkSession, root: str, name: str | None = None, day
     if name is None:
         first = read_source(spark, root, "staff").orderBy("source_employee_id").select("full_name").first()
         name = first[0] if first else ""
-    act = chain.employee_activity(spark, root)
+    act = chain.store(spark, root).activity().drop("id")
     return act.where(
         (F.lower(F.rtrim("employee_name")) == F.lit(name.rstrip(" ").lower()))
         & (F.col("activity_date") == F.lit(as_date(day)))
@@ -126,106 +124,122 @@ def activity_on_day(spark: SparkSession, root: str, name: str | None = None, day
 
 
 def course_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_monthly_activity(chain.employee_activity(spark, root))
+    return reports.course_monthly_activity(chain.store(spark, root).activity().drop("id"))
 
 
 # Employee dimension ------------------------------------------------------------------------
 
 def dim_employee_load(spark: SparkSession, root: str, as_of: dt.date | str = scd2.DEFAULT_LOAD_DATE) -> DataFrame:
-    dim, _ = scd2.load_dim_employee(read_source(spark, root, "staff"), as_of)
-    return dim
+    """First load of the employee dimension; dimension and rejected staff rows are stored side by side."""
+    folder = scratch_path(spark, "dim-employee-load")
+    dim, rejects = scd2.load_dim_employee(read_source(spark, root, "staff"), as_of)
+    storage.publish(rejects, f"{folder}/rejects")
+    return storage.publish(dim, f"{folder}/dim_employee")
+
+
+def dim_employee_reload(spark: SparkSession, root: str, as_of: dt.date | str = "2026-01-01") -> DataFrame:
+    """The employee history with the staff table loaded onto it again, stored beside its rejects."""
+    folder = scratch_path(spark, "dim-employee-reload")
+    history = chain.store(spark, root).dim_employee()
+    dim, rejects = scd2.reload_staff(history, read_source(spark, root, "staff"), as_of)
+    storage.publish(rejects, f"{folder}/rejects")
+    return storage.publish(dim, f"{folder}/dim_employee")
+
+
+def dim_employee_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Staff rows and staff changes that the employee dimension could not take, with the reason."""
+    return chain.store(spark, root).dim_employee_rejects()
 
 
 def dim_employee_history(spark: SparkSession, root: str) -> DataFrame:
-    return chain.employee_history(spark, root)
+    return chain.store(spark, root).dim_employee()
 
 
 def employee_as_of(spark: SparkSession, root: str, as_of: dt.date | str = "2025-06-30") -> DataFrame:
-    return scd2.as_of_view(chain.employee_history(spark, root), as_of)
+    return scd2.as_of_view(chain.store(spark, root).dim_employee(), as_of)
 
 
 def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.department_headcount_monthly(chain.employee_history(spark, root))
+    return reports.department_headcount_monthly(chain.store(spark, root).dim_employee())
 
 
 # Star schema -------------------------------------------------------------------------------
 
 def dim_course_load(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.load_dim_course(chain.employee_activity(spark, root))
+    return chain.store(spark, root).dim_course()
 
 
 def dim_date_load(spark: SparkSession, root: str) -> DataFrame:
     """The date dimension's base span extended by every activity date."""
-    act = chain.employee_activity(spark, root)
-    return warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")))
+    return chain.store(spark, root).dim_date()
 
 
 def fact_activity_load(spark: SparkSession, root: str) -> DataFrame:
-    return chain.build(spark, root).fact
+    return chain.store(spark, root).fact().select(*warehouse.FACT_COLUMNS)
 
 
 def course_weekly_hours(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: present and absent hours per course, year and week."""
-    return reports.course_weekly_hours(chain.build(spark, root).star(with_course=True))
+    return reports.course_weekly_hours(chain.store(spark, root).star(with_course=True))
 
 
 def employee_monthly_avg_absence(spark: SparkSession, root: str) -> DataFrame:
-    return reports.employee_monthly_avg_absence(chain.build(spark, root).star())
+    return reports.employee_monthly_avg_absence(chain.store(spark, root).star())
 
 
 def top_absent_months(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return reports.top_absent_months(chain.build(spark, root).star(), k)
+    return reports.top_absent_months(chain.store(spark, root).star(), k)
 
 
 def absent_in_week(spark: SparkSession, root: str, year: int = 2025, week: int = 27) -> DataFrame:
-    return reports.absent_in_week(chain.build(spark, root).star(), year, week)
+    return reports.absent_in_week(chain.store(spark, root).star(), year, week)
 
 
 def department_monthly_hours(
     spark: SparkSession, root: str, start: dt.date | str = "2025-01-01", end: dt.date | str = "2025-06-30"
 ) -> DataFrame:
-    w = chain.build(spark, root)
-    return reports.department_monthly_hours(w.star(), w.dim_date, w.dim_employee, start, end)
+    w = chain.store(spark, root)
+    return reports.department_monthly_hours(w.star(), w.dim_date(), w.dim_employee(), start, end)
 
 
 def running_present_hours(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return reports.running_present_hours(chain.build(spark, root).star(), start, end)
+    return reports.running_present_hours(chain.store(spark, root).star(), start, end)
 
 
 def daily_median_present_hours(spark: SparkSession, root: str) -> DataFrame:
-    w = chain.build(spark, root)
-    return reports.daily_median_present_hours(w.fact.join(w.dim_date, "date_id"))
+    w = chain.store(spark, root)
+    return reports.daily_median_present_hours(w.fact().join(w.dim_date(), "date_id"))
 
 
 def approx_daily_median_present(spark: SparkSession, root: str) -> DataFrame:
-    w = chain.build(spark, root)
-    return reports.approx_daily_median_present(w.fact.join(w.dim_date, "date_id"))
+    w = chain.store(spark, root)
+    return reports.approx_daily_median_present(w.fact().join(w.dim_date(), "date_id"))
 
 
 def employee_day_detail(spark: SparkSession, root: str, employee_id: int = 1, day: dt.date | str = DEFAULT_DAY
                         ) -> DataFrame:
-    return reports.employee_day_detail(chain.build(spark, root).star(), employee_id, day)
+    return reports.employee_day_detail(chain.store(spark, root).star(), employee_id, day)
 
 
 def missing_dates(
     spark: SparkSession, root: str, start: dt.date | str = "2025-01-01", end: dt.date | str = "2025-06-30"
 ) -> DataFrame:
-    w = chain.build(spark, root)
-    return reports.missing_dates(w.dim_employee, w.dim_date, w.fact, start, end)
+    w = chain.store(spark, root)
+    return reports.missing_dates(w.dim_employee(), w.dim_date(), w.fact(), start, end)
 
 
 def employee_weekly_hours(spark: SparkSession, root: str) -> DataFrame:
-    return reports.employee_weekly_hours(chain.build(spark, root).star())
+    return reports.employee_weekly_hours(chain.store(spark, root).star())
 
 
 def manager_monthly_absence(spark: SparkSession, root: str) -> DataFrame:
-    return reports.manager_monthly_absence(chain.build(spark, root).star())
+    return reports.manager_monthly_absence(chain.store(spark, root).star())
 
 
 # Course-type facts -------------------------------------------------------------------------
 
 def course_facts_build(spark: SparkSession, root: str) -> DataFrame:
-    return source_reports.course_facts(chain.attendance(spark, root), chain.employee_history(spark, root))
+    return source_reports.course_facts(chain.store(spark, root).attendance(), chain.store(spark, root).dim_employee())
 
 
 def course_weekly_summary(spark: SparkSession, root: str, activity_type: str = "Course") -> DataFrame:
@@ -337,4 +351,4 @@ def seed_facts(spark: SparkSession, root: str, facts_per_employee: int = 50, see
 def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.operators import forecast
 
-    return forecast.absence_forecast(chain.build(spark, root).star())
+    return forecast.absence_forecast(chain.store(spark, root).star())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.hours import cents, from_cents
@@ -125,3 +125,18 @@ def replace_batch(
     pairs = batch.select(source_col, date_col).distinct()
     kept = existing.join(F.broadcast(pairs), [source_col, date_col], "left_anti").select(*existing.columns)
     return kept.unionByName(batch.select(*existing.columns))
+
+
+def keep_ids(existing: DataFrame, batch: DataFrame, id_col: str = "id") -> DataFrame:
+    """The batch's rows with the ids of equal stored rows; NULL where there is no equal row left.
+
+    Equal rows are told apart by a running number, so a batch that is loaded again
+    keeps each of its ids.
+    """
+    columns = [c for c in existing.columns if c != id_col]
+    alike = Window.partitionBy(*columns)
+    stored = existing.withColumn("_copy", F.row_number().over(alike.orderBy(id_col))).select(
+        F.struct(*columns, "_copy").alias("_stored"), id_col
+    )
+    rows = batch.select(*columns).withColumn("_copy", F.row_number().over(alike.orderBy(F.lit(0))))
+    return rows.join(stored, F.struct(*columns, "_copy").eqNullSafe(F.col("_stored")), "left").select(id_col, *columns)

@@ -72,12 +72,12 @@ def resolve_versions(activity: DataFrame, dim_employee: DataFrame) -> DataFrame:
     Candidates are versions whose stripped, lower-cased full_name equals the activity's
     name. Per email key: the version valid on the date, else the nearest in time, lowest
     id on ties. The choice depends only on (name, date, email key), so it is computed on
-    the (name, date) pairs and joined back, without numbering activity rows; repeated
-    pairs are absorbed by the partial aggregation before the shuffle.
+    the distinct (name, date) pairs and joined back, so activity rows, which namesakes
+    have multiplied already, are not multiplied again.
     """
     pairs = activity.select(
         F.lower(strip("employee_name")).alias("_nk"), F.col("activity_date").alias("_d")
-    ).where(F.col("_nk").isNotNull() & F.col("_d").isNotNull())
+    ).where(F.col("_nk").isNotNull() & F.col("_d").isNotNull()).distinct()
     versions = dim_employee.select(
         F.lower(strip("full_name")).alias("_nk"),
         match_key("email").alias("_ek"),
@@ -121,8 +121,9 @@ def load_fact(activity: DataFrame, dim_employee: DataFrame, dim_course: DataFram
         "employee_name",
         "course",
     )
-    # Rows equal in these columns are equal in every fact column, so their order is immaterial.
-    order = ["date_id", "employee_name", "employee_id", "course"]
+    # Rows equal in all of these are equal in every fact column, so their order is immaterial.
+    order = ["date_id", "employee_name", "employee_id", "course", "absent_hours", "present_hours", "activity_type",
+             "source_system", "validated", "last_update"]
     return assign_keys(f, order, "activity_id").select(*FACT_COLUMNS)
 
 

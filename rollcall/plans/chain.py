@@ -1,135 +1,189 @@
-"""The whole load chain from landed files and staff tables to the star schema.
+"""The load chain from landed files and staff tables to the stored star schema.
 
-Each step is a lazy DataFrame; steps that are read by several later steps (the
-attendance table and employee activity) are cut into the checkpoint folder once, so
-they are computed a single time per run and survive the loss of executors.
+`Store` names the folder of one landing's tables. Each step is one method: it computes
+and publishes its tables the first time and reads them afterwards. Jobs that need a step
+share it, and a stopped load goes on after its last whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import absence, activity, scd2, warehouse
-from rollcall.session import cut_lineage
-from rollcall.sources import calendars, meetings
+from rollcall.operators import absence, activity, keys, scd2, warehouse
+from rollcall.session import checkpoint_root, cut_lineage, ensure_checkpoint_dir
+from rollcall.sources import calendars, meetings, storage
 from rollcall.sources.tables import read_source, source_path
 
 # Load time stamped on rows when the caller gives none, so results are repeatable.
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
 
+INPUTS = ("meeting_exports", "calendar_feeds", "staff", "staff_changes")
 
-_STORED: dict[tuple, DataFrame] = {}
 
+class IntegrityError(RuntimeError):
+    """The star failed its key or foreign-key checks and was not published."""
 
-def stored(spark: SparkSession, root: str, name: str, inputs: tuple[str, ...], params: tuple, compute) -> DataFrame:
-    """compute() written once under the checkpoint folder and reused within the application.
 
-    The stored table is reused while the landed tables it reads keep their size, file
-    count and modification time, so jobs that share a stage (attendance, the absence
-    list, employee activity, the employee dimension) compute it once per landing.
+def input_signature(spark: SparkSession, root: str, names: tuple[str, ...] = INPUTS) -> str:
+    """A digest of the path, size and modification time of every file of the landed tables."""
+    digest = hashlib.sha256()
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(source_path(root, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        found = []
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        digest.update(repr((name, sorted(found))).encode())
+    return digest.hexdigest()[:16]
+
+
+@dataclass(frozen=True)
+class Store:
+    """The stored tables of one landing and load time.
+
+    With `previous` (the folder of an earlier store), employee_activity keeps the earlier
+    rows except those of this batch's source and dates; rows that are loaded again keep
+    their ids, and new ones get ids above the earlier maximum.
     """
-    key = (spark.sparkContext.applicationId, root, name, params, input_signature(spark, root, inputs))
-    if key not in _STORED:
-        _STORED[key] = cut_lineage(compute(), name)
-    return _STORED[key]
-
-
-def attendance(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    return stored(
-        spark, root, "attendance", ("meeting_exports",), (loaded_at,),
-        lambda: meetings.attendance(read_source(spark, root, "meeting_exports"), loaded_at),
-    )
-
-
-def calendar_events(spark: SparkSession, root: str) -> DataFrame:
-    return calendars.events(read_source(spark, root, "calendar_feeds"))
-
-
-def charges(spark: SparkSession, root: str) -> DataFrame:
-    return stored(
-        spark, root, "absence-charges", ("calendar_feeds",), (),
-        lambda: absence.attendee_charges(calendar_events(spark, root)),
-    )
-
-
-def absence_list(spark: SparkSession, root: str) -> DataFrame:
-    return stored(spark, root, "absence-list", ("calendar_feeds",), (), lambda: absence.absence_list(charges(spark, root)))
-
-
-def employee_activity(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    return stored(
-        spark, root, "employee-activity", ("meeting_exports", "calendar_feeds", "staff"), (loaded_at,),
-        lambda: activity.employee_activity(
-            absence_list(spark, root), attendance(spark, root, loaded_at), read_source(spark, root, "staff"), loaded_at
-        ),
-    )
-
 
-def employee_history(spark: SparkSession, root: str, as_of: dt.date = scd2.DEFAULT_LOAD_DATE) -> DataFrame:
-    return stored(
-        spark, root, "dim-employee", ("staff", "staff_changes"), (as_of,),
-        lambda: scd2.employee_history(
-            read_source(spark, root, "staff"), read_source(spark, root, "staff_changes"), as_of
-        )[0],
-    )
-
-
-@dataclass
-class Warehouse:
-    attendance: DataFrame
-    activity: DataFrame
-    dim_date: DataFrame
-    dim_employee: DataFrame
-    dim_course: DataFrame
-    fact: DataFrame
+    spark: SparkSession
+    root: str
+    folder: str
+    loaded_at: dt.datetime = DEFAULT_LOADED_AT
+    previous: str | None = None
+
+    def table(self, name: str, compute: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
+        """The table as stored; computed and published first where it is missing."""
+        path = f"{self.folder}/{name}"
+        if not storage.exists(self.spark, path):
+            storage.publish(compute(), path, partition_by)
+        return self.spark.read.parquet(path)
+
+    def export(self, name: str, compute: Callable[[], DataFrame]) -> None:
+        """A CSV file set below exports/, written once."""
+        path = f"{self.folder}/exports/{name}"
+        if not storage.exists(self.spark, path):
+            storage.write_csv(compute(), path)
+
+    def source(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.root, name)
+
+    def meeting_records(self) -> DataFrame:
+        return self.table("meeting_records", lambda: meetings.records(self.source("meeting_exports")))
+
+    def attendance(self) -> DataFrame:
+        """Attendance rows; the files and lines that cannot be loaded go to attendance_rejects."""
+        self.attendance_rejects()
+        return self.table("attendance", lambda: meetings.loadable(self.meeting_records(), self.loaded_at))
+
+    def attendance_rejects(self) -> DataFrame:
+        return self.table("attendance_rejects", lambda: meetings.rejected(self.meeting_records()))
+
+    def events(self) -> DataFrame:
+        return self.table("calendar_events", lambda: calendars.events(self.source("calendar_feeds")))
+
+    def events_export(self) -> DataFrame:
+        """Flattened events, also exported as CSV."""
+        flat = calendars.flatten_events(self.events())
+        self.export("calendar_events", lambda: flat)
+        return flat
+
+    def event_issues(self) -> DataFrame:
+        return self.table("event_issues", lambda: calendars.event_issues(self.events()))
+
+    def charges(self) -> DataFrame:
+        return self.table("absence_charges", lambda: absence.attendee_charges(self.events()))
+
+    def absence_list(self) -> DataFrame:
+        """The dense absence list; it, the events and the person by date matrix are exported as CSV."""
+        found = self.table("absence_list", lambda: absence.absence_list(self.charges()))
+        self.events_export()
+        self.event_issues()
+        self.export("absence_matrix", lambda: absence.absence_matrix(self.charges()))
+        self.export("absence_list", lambda: found)
+        return found
+
+    def activity(self) -> DataFrame:
+        """Employee activity with a unique id per stored row."""
+        return self.table("employee_activity", self._activity)
+
+    def _activity(self) -> DataFrame:
+        rows = activity.employee_activity(self.absence_list(), self.attendance(), self.source("staff"), self.loaded_at)
+        order = ["employee_name", "activity_date", "course", "discipline", "manager", "absent_hours"]
+        if not self.previous or not storage.exists(self.spark, f"{self.previous}/employee_activity"):
+            return keys.assign_keys(rows, order, "id")
+        before = self.spark.read.parquet(f"{self.previous}/employee_activity")
+        matched = cut_lineage(activity.keep_ids(before, rows), "activity-ids")
+        added = keys.assign_keys(matched.where("id is null").drop("id"), order, "id", start=keys.max_key(before, "id") + 1)
+        return activity.replace_batch(before, matched.where("id is not null").unionByName(added))
+
+    def dim_date(self) -> DataFrame:
+        days = self.activity().select(F.col("activity_date").alias("full_date")).distinct()
+        return self.table("dim_date", lambda: warehouse.load_dim_date(self.spark, extra_dates=days))
+
+    def dim_course(self) -> DataFrame:
+        return self.table("dim_course", lambda: warehouse.load_dim_course(self.activity()))
+
+    def dim_employee(self) -> DataFrame:
+        """The versioned employee dimension; rejected staff and change rows go to dim_employee_rejects."""
+        path = f"{self.folder}/dim_employee"
+        if not storage.exists(self.spark, path):
+            history, rejects = scd2.employee_history(self.source("staff"), self.source("staff_changes"))
+            self.table("dim_employee_rejects", lambda: rejects)
+            storage.publish(history, path)
+        return self.spark.read.parquet(path)
+
+    def dim_employee_rejects(self) -> DataFrame:
+        self.dim_employee()
+        return self.spark.read.parquet(f"{self.folder}/dim_employee_rejects")
+
+    def fact(self) -> DataFrame:
+        """The activity fact, stored by month; its keys are checked before it is published."""
+        return self.table("fact_activity", self._fact, partition_by=["month_id"])
+
+    def _fact(self) -> DataFrame:
+        found = warehouse.load_fact(self.activity(), self.dim_employee(), self.dim_course())
+        check_star(found, self.dim_employee(), self.dim_date(), self.dim_course())
+        return found.withColumn("month_id", (F.col("date_id") / 100).cast("int"))
 
     def star(self, with_course: bool = False) -> DataFrame:
-        return warehouse.star(
-            self.fact, self.dim_employee, self.dim_date, self.dim_course if with_course else None
-        )
-
-
-def input_signature(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
-    """Size, file count and modification time of each landed table, read from the file system."""
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    sig = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(source_path(root, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        sig.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
-    return tuple(sig)
-
-
-_BUILT: dict[tuple, Warehouse] = {}
-
-STAR_INPUTS = ("meeting_exports", "calendar_feeds", "staff", "staff_changes")
-
-
-def build(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Warehouse:
-    """Run every load step from the landed tables and return the stored star's tables.
-
-    Every table is written once below the checkpoint folder (the keyed tables by their
-    key assignment, the others by an explicit cut). Within one application the
-    stored star is reused while the landed tables are unchanged (same sizes, file counts
-    and modification times), so several reports share one load.
+        course = self.dim_course() if with_course else None
+        return warehouse.star(self.fact(), self.dim_employee(), self.dim_date(), course)
+
+
+def check_star(fact: DataFrame, dim_emp: DataFrame, dim_date: DataFrame, dim_course: DataFrame) -> None:
+    """Raise IntegrityError unless every key is unique and every foreign key resolves."""
+    problems = {
+        "fact_activity.activity_id": warehouse.duplicate_keys(fact, ["activity_id"]),
+        "dim_employee.employee_id": warehouse.duplicate_keys(dim_emp, ["employee_id"]),
+        "dim_date.date_id": warehouse.duplicate_keys(dim_date, ["date_id"]),
+        "dim_course.course_id": warehouse.duplicate_keys(dim_course, ["course_id"]),
+        "fact_activity foreign keys": warehouse.foreign_key_violations(fact, dim_emp, dim_date, dim_course),
+    }
+    bad = [name for name, rows in problems.items() if not rows.isEmpty()]
+    if bad:
+        raise IntegrityError("star checks failed: " + ", ".join(bad))
+
+
+def store(
+    spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT, name: str | None = None
+) -> Store:
+    """The store of the landed tables as they are now, below the checkpoint folder.
+
+    A changed, added or replaced landed file gives a new store. Unless it is named, a
+    store serves the jobs of one application.
     """
-    key = (spark.sparkContext.applicationId, root, loaded_at, input_signature(spark, root, STAR_INPUTS))
-    if key in _BUILT:
-        return _BUILT[key]
-    att = attendance(spark, root, loaded_at)
-    act = employee_activity(spark, root, loaded_at)
-    dim_emp = employee_history(spark, root)
-    dim_course = warehouse.load_dim_course(act)
-    dim_date = cut_lineage(
-        warehouse.load_dim_date(spark, extra_dates=act.select(F.col("activity_date").alias("full_date")).distinct()),
-        "dim-date",
-    )
-    fact = warehouse.load_fact(act, dim_emp, dim_course)
-    built = Warehouse(att, act, dim_date, dim_emp, dim_course, fact)
-    _BUILT[key] = built
-    return built
+    ensure_checkpoint_dir(spark)
+    version = repr((os.path.abspath(root), loaded_at.isoformat(), input_signature(spark, root)))
+    folder = os.path.join(checkpoint_root(spark), "rollcall", name or spark.sparkContext.applicationId,
+                          hashlib.sha256(version.encode()).hexdigest()[:16])
+    return Store(spark, root, folder, loaded_at)

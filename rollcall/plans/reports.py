@@ -56,9 +56,18 @@ def top_absent_months(star: DataFrame, k: int = 5) -> DataFrame:
     return top.select("full_name", "year", "month", F.col("_total").cast("double").alias("total_absent_hours"))
 
 
+def on_dates(star: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The star from first to last day; the filter reaches the stored months of the fact."""
+    lo, hi = (d.year * 10000 + d.month * 100 + d.day for d in (first, last))
+    found = star.where(F.col("date_id").between(lo, hi))
+    return found.where(F.col("month_id").between(lo // 100, hi // 100)) if "month_id" in star.columns else found
+
+
 def absent_in_week(star: DataFrame, year: int = 2025, week: int = 27) -> DataFrame:
     """Names with any absent hours in the given year and week."""
-    s = star.where((F.col("year") == year) & (F.col("week_number") == week) & (F.col("absent_hours") > 0))
+    start = dt.date(year, 1, 1)
+    near = on_dates(star, start + dt.timedelta(7 * week - 14), start + dt.timedelta(7 * week))
+    s = near.where((F.col("year") == year) & (F.col("week_number") == week) & (F.col("absent_hours") > 0))
     g = s.groupBy(match_key("full_name").alias("_k")).agg(F.min("full_name").alias("full_name"))
     return g.select("full_name", F.lit(year).cast("int").alias("year"), F.lit(week).cast("int").alias("week_number"))
 
@@ -79,7 +88,7 @@ def department_monthly_hours(
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
     months = dim_date.where(F.col("full_date").between(lo, hi)).select("year", "month", "month_name").distinct()
     depts = dim_employee.groupBy(match_key("department").alias("_k")).agg(F.min("department").alias("department"))
-    agg = star.where(F.col("full_date").between(lo, hi)).groupBy(
+    agg = on_dates(star, as_date(start), as_date(end)).groupBy(
         "year", "month", match_key("department").alias("_k")
     ).agg(
         F.sum(F.col("present_hours").cast(HUNDREDTHS)).alias("_p"),
@@ -208,7 +217,7 @@ def approx_daily_median_present(fact_dates: DataFrame, accuracy: int = 10_000) -
 
 def employee_day_detail(star: DataFrame, employee_id: int, day: dt.date | str) -> DataFrame:
     """One employee version's facts on one date, most present hours first."""
-    s = star.where((F.col("employee_id") == employee_id) & (F.col("full_date") == F.lit(as_date(day))))
+    s = on_dates(star, as_date(day), as_date(day)).where(F.col("employee_id") == employee_id)
     return s.select("activity_id", "employee_id", "full_name", "full_date", "present_hours", "absent_hours").orderBy(
         F.desc("present_hours")
     )
@@ -237,8 +246,7 @@ def missing_dates(
         "employee_id", "full_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("full_date")
     )
     grid = spread.join(F.broadcast(days), "full_date")
-    lo_id, hi_id = lo.year * 10000 + lo.month * 100 + lo.day, hi.year * 10000 + hi.month * 100 + hi.day
-    have = fact.where(F.col("date_id").between(lo_id, hi_id)).select("employee_id", "date_id").distinct()
+    have = on_dates(fact, lo, hi).select("employee_id", "date_id").distinct()
     missing = grid.join(have, ["employee_id", "date_id"], "left_anti")
     return missing.select("employee_id", "full_name", F.col("full_date").alias("missing_date"))
 

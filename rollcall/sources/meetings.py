@@ -193,29 +193,31 @@ def _participant(fields: Column) -> dict[str, Column]:
     }
 
 
-def participant_rows(parsed: DataFrame) -> DataFrame:
-    """One row per participant line of files with a header, with its 1-based line number."""
-    rows = parsed.where("has_header").select(
-        "file_name", "landed_at", "course", "header_line", "pos_name", "pos_join", "pos_leave", "pos_duration",
-        "pos_email", F.posexplode("participants").alias("idx", "rec"),
+def records(files: DataFrame) -> DataFrame:
+    """Each participant line with an email, and one row for each file without a header.
+
+    `reason` says why a row cannot be loaded (no_header, bad_duration) and is NULL for the others.
+    """
+    rows = parse_files(distinct_files(files)).select(
+        "file_name", "course", "has_header", "header_line", "pos_name", "pos_join", "pos_leave", "pos_duration",
+        "pos_email", F.posexplode_outer("participants").alias("idx", "rec"),
     )
     p = _participant(F.col("rec.fields"))
-    return rows.select(
+    reason = F.when(~F.col("has_header"), F.lit("no_header")).when(p["bad_duration"], F.lit("bad_duration"))
+    return rows.where(~F.col("has_header") | p["has_email"]).select(
         "file_name",
-        "landed_at",
         "course",
-        (F.col("header_line") + F.col("idx") + 1).cast("int").alias("line_no"),
-        F.col("rec.line").alias("line"),
-        *[v.alias(k) for k, v in p.items()],
+        F.when(F.col("has_header"), F.col("header_line") + F.col("idx") + 1).cast("int").alias("line_no"),
+        F.when(reason.isNotNull(), F.col("rec.line")).alias("line"),
+        reason.alias("reason"),
+        *[p[k].alias(k) for k in ("full_name", "email", "join", "leave", "duration")],
     )
 
 
-def attendance(files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Attendance rows of every loadable participant with an email (rejects left out)."""
-    rows = participant_rows(parse_files(distinct_files(files)))
-    rows = rows.where(F.col("has_email") & ~F.col("bad_duration"))
+def loadable(rows: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Attendance rows from `records`."""
     start = export_time(F.col("join"))
-    return rows.select(
+    return rows.where("reason is null").select(
         F.col("full_name"),
         F.col("email"),
         F.to_date(start).alias("date_day"),
@@ -228,17 +230,19 @@ def attendance(files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
+def rejected(rows: DataFrame) -> DataFrame:
+    """Files and lines from `records` that cannot be loaded, with the reason."""
+    return rows.where("reason is not null").select("file_name", "line_no", "line", "reason")
+
+
+def attendance(files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Attendance rows of every loadable participant with an email (rejects left out)."""
+    return loadable(records(files), loaded_at)
+
+
 def rejects(files: DataFrame) -> DataFrame:
     """Files without a participant header and participant lines with an unreadable duration."""
-    parsed = parse_files(distinct_files(files))
-    no_header = parsed.where(~F.col("has_header")).select(
-        "file_name", F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"),
-        F.lit("no_header").alias("reason"),
-    )
-    bad = participant_rows(parsed).where(F.col("has_email") & F.col("bad_duration")).select(
-        "file_name", "line_no", "line", F.lit("bad_duration").alias("reason")
-    )
-    return no_header.unionByName(bad)
+    return rejected(records(files))
 
 
 def sessions(files: DataFrame) -> DataFrame:

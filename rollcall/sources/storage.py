@@ -24,7 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+def publish(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet", **options: object
+) -> DataFrame:
     """Write df to path atomically; if path already holds a published table, keep it.
 
     Returns the table as stored (read back from path).
@@ -32,7 +34,7 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt
     spark = df.sparkSession
     if not exists(spark, path):
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
-        w = df.write.mode("errorifexists")
+        w = df.write.mode("errorifexists").options(**options)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.format(fmt).save(tmp)
@@ -41,12 +43,12 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt
         fs.mkdirs(dst.getParent())
         if not fs.rename(src, dst) and not fs.exists(dst):
             raise OSError(f"could not publish {path}")
-    return spark.read.format(fmt).load(path)
+    return spark.read.schema(df.schema).options(**options).format(fmt).load(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV export with quoted fields, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Headered CSV export with quoted fields; whole or not there at all."""
+    publish(df, path, fmt="csv", header=True, escape='"')
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

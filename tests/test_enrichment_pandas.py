@@ -49,9 +49,9 @@ def test_employee_activity(spark, root):
 
 
 def test_fact_links_versions(spark, root):
-    w = chain.build(spark, root)
-    act = w.activity.toPandas()
-    emp = w.dim_employee.toPandas()
+    w = chain.store(spark, root)
+    act = w.activity().toPandas()
+    emp = w.dim_employee().toPandas()
     emp["nk"] = emp["full_name"].str.strip().str.lower()
     emp["ek"] = emp["email"].str.rstrip(" ").str.lower()
     by_name = {k: [list(g.itertuples()) for _, g in grp.groupby("ek")] for k, grp in emp.groupby("nk")}
@@ -76,6 +76,6 @@ def test_fact_links_versions(spark, root):
             memo[k] = chosen(*k)
         for e in memo[k]:
             want[(e, int(r.activity_date.strftime("%Y%m%d")), round(r.absent_hours * 100))] += 1
-    got = Counter((r.employee_id, r.date_id, round(r.absent_hours * 100)) for r in w.fact.collect())
+    got = Counter((r.employee_id, r.date_id, round(r.absent_hours * 100)) for r in w.fact().collect())
     assert got == want
-    assert w.fact.select("activity_id").distinct().count() == w.fact.count()
+    assert w.fact().select("activity_id").distinct().count() == w.fact().count()

@@ -38,9 +38,9 @@ def test_course_reach_within_ten_percent(spark, root):
 
 
 def test_approx_median_within_rank_error(spark, root):
-    w = jobs.chain.build(spark, root)
+    w = jobs.chain.store(spark, root)
     values = defaultdict(list)
-    for r in w.fact.join(w.dim_date, "date_id").select("full_date", "present_hours").collect():
+    for r in w.fact().join(w.dim_date(), "date_id").select("full_date", "present_hours").collect():
         values[r.full_date].append(r.present_hours)
     got = {r.full_date: r.median_present_hours for r in jobs.approx_daily_median_present(spark, root).collect()}
     assert set(got) == set(values)

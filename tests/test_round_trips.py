@@ -10,6 +10,8 @@ import pytest
 from rollcall import jobs
 from rollcall.operators import absence
 from rollcall.plans import chain, refresh
+from rollcall.sources import storage
+from rollcall.sources.tables import ABSENCE_LIST
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,50 @@ def test_refresh_matches_report_and_is_repeatable(spark, root):
         assert table in stored
 
 
+def test_stopped_refresh_goes_on_and_rerun_keeps_ids(spark, root, monkeypatch):
+    def tables(folder):
+        names = ("attendance", "attendance_rejects", "absence_list", "employee_activity", "dim_date", "dim_employee", "dim_course",
+                 "fact_activity")
+        return {n: Counter(map(str, spark.read.parquet(f"{folder}/{n}").collect())) for n in names}
+
+    whole, halted, later = (tempfile.mkdtemp(prefix="rollcall-warehouse-") for _ in range(3))
+    refresh.warehouse_refresh(spark, root, warehouse_dir=whole)
+    write = storage.write_csv
+
+    def stop(df, path):
+        df.write.csv(f"{path}.tmp-half")  # a stop before the rename leaves such a folder
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(storage, "write_csv", stop)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.warehouse_refresh(spark, root, warehouse_dir=halted)
+    monkeypatch.setattr(storage, "write_csv", write)
+    refresh.warehouse_refresh(spark, root, warehouse_dir=halted)
+    assert tables(halted) == tables(whole)
+    refresh.warehouse_refresh(spark, root, warehouse_dir=later, previous_dir=whole)
+    assert tables(later)["employee_activity"] == tables(whole)["employee_activity"]
+
+    exported = storage.read_csv(spark, f"{halted}/exports/absence_list", ABSENCE_LIST)
+    assert Counter(map(str, exported.collect())) == tables(whole)["absence_list"]
+    assert spark.read.option("header", True).csv(f"{halted}/exports/absence_matrix").columns[0] == "attendees"
+    assert storage.exists(spark, f"{halted}/exports/calendar_events/_SUCCESS")
+
+
+def test_replaced_file_gives_a_new_store(spark):
+    root = tempfile.mkdtemp(prefix="rollcall-landing-")
+    nested = os.path.join(root, "staff.parquet", "day=1")
+    os.makedirs(nested)
+    file = os.path.join(nested, "part.parquet")
+    for time in (1_000_000, 2_000_000):
+        with open(file, "w") as f:
+            f.write("same size")
+        os.utime(file, (time, time))
+        os.utime(os.path.join(root, "staff.parquet"), (1, 1))
+        if time == 1_000_000:
+            before = chain.store(spark, root).folder
+    assert chain.store(spark, root).folder != before
+
+
 def _week(d):
     """Sunday-start week of the year, counted day by day from 1 January."""
     week, day = 1, dt.date(d.year, 1, 1)

@@ -15,11 +15,11 @@ def star(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     if not os.path.exists(root):
         pytest.skip("no sf0.01 tables")
-    w = chain.build(spark, root)
-    fact = w.fact.toPandas()
-    emp = w.dim_employee.toPandas()
-    dates = w.dim_date.toPandas()
-    course = w.dim_course.toPandas()
+    w = chain.store(spark, root)
+    fact = w.fact().toPandas()
+    emp = w.dim_employee().toPandas()
+    dates = w.dim_date().toPandas()
+    course = w.dim_course().toPandas()
     s = fact.merge(emp, on="employee_id").merge(dates, on="date_id")
     s["cents_p"] = (s["present_hours"] * 100).round().astype("int64")
     s["cents_a"] = (s["absent_hours"] * 100).round().astype("int64")
