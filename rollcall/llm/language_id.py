@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.text_arrays import mix, slices
+from rollcall.llm.text_arrays import BASE, mix, slices
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -48,11 +48,13 @@ def letters(text: str | None, table: np.ndarray) -> np.ndarray:
     return np.r_[np.uint32(0), codes] if len(codes) else codes
 
 
-def grams(codes: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the last n letters at each position from n - 1 on; a shorter gram is the suffix of a longer one."""
-    value = np.full(max(0, len(codes) - n + 1), n, np.uint64)
+def grams(codes: np.ndarray, n: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the n letters from each of the given places on, or from every place."""
+    size = max(0, len(codes) - n + 1) if starts is None else len(starts)
+    value = np.full(size, n, np.uint64)
     for k in range(n):
-        value = mix(value) + codes[k:len(codes) - n + 1 + k]
+        value *= np.uint64(BASE)
+        value += codes[k:k + size] if starts is None else codes[starts + k]
     return mix(value)
 
 
@@ -74,25 +76,29 @@ class Model:
             part = codes[max(0, block - ORDER + 1):block + BLOCK]
             first = block - max(0, block - ORDER + 1)
             left = np.arange(first, len(part))
-            carried = np.zeros((len(left), len(self.languages)))
             for n in range(ORDER, 0, -1):
-                reach = left >= n - 1
-                at = left[reach] - n + 1
-                value = grams(part, n)[at]
+                kept = left < n - 1
+                reach = np.flatnonzero(~kept)
+                if n == ORDER:  # every place to the end
+                    value = grams(part[max(0, first - n + 1):], n)
+                else:
+                    value = grams(part, n, left[reach] - n + 1)
                 place = np.minimum(np.searchsorted(self.keys[n - 1], value), len(self.keys[n - 1]) - 1)
                 known = self.keys[n - 1][place] == value
-                total += (carried[reach][known] + self.scores[n - 1][place[known]]).sum(0)
-                kept = ~reach
-                kept[np.flatnonzero(reach)[~known]] = True
-                if n > 1 and kept.any():
-                    back = kept & reach
-                    context = grams(part, n - 1)[left[back] - n + 1]
+                total += np.ones(known.sum()) @ self.scores[n - 1].take(place[known], 0)
+                if n < ORDER:
+                    total += carried[reach[known]].sum(0)
+                kept[reach[~known]] = True
+                left = left[kept]
+                carried = np.zeros((len(left), len(self.languages))) if n == ORDER else carried[kept]
+                if n == 1:
+                    carried += self.backoff[0][0]
+                elif len(left):
+                    back = np.flatnonzero(left >= n - 1)
+                    context = grams(part, n - 1, left[back] - n + 1)
                     place = np.minimum(np.searchsorted(self.backoff_keys[n - 1], context), len(self.backoff_keys[n - 1]) - 1)
                     found = (self.backoff_keys[n - 1][place] == context)[:, None]
                     carried[back] += np.where(found, self.backoff[n - 1][place], 0.0)
-                if n == 1:
-                    carried[kept] += self.backoff[0][0]
-                left, carried = left[kept], carried[kept]
             total += (carried - np.log(ALPHABET)).sum(0)
         return -total / max(1, len(codes) - 1)
 
