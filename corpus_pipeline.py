@@ -21,9 +21,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs).where(F.col("doc") != F.col("component")).select(F.col("doc").alias("_copy"))
-    return docs.join(found.distinct(), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates, and of rows that share an id the longest."""
+    found = near_duplicates.near_duplicates(docs).where("doc is not null")
+    found = found.groupBy(F.col("doc").alias("_of")).agg(F.count("*").alias("rows"), F.bool_and(F.col("doc") == F.col("component")).alias("first"))
+    aside = cut_lineage(found.where("rows > 1 or not first"), "copies")
+    same = F.col("doc_id") == F.col("_of")
+    shared = docs.join(aside.where("first"), same, "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct(F.coalesce(F.length("text"), F.lit(-1)).alias("_size"), *docs.columns)).alias("_kept"))
+    return docs.join(aside, same, "left_anti").unionByName(shared.select(*[F.col("_kept")[c].alias(c) for c in docs.columns]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
