@@ -8,7 +8,8 @@ lookup. A text gets the language of the lowest cross-entropy per letter.
 
 The rejection threshold is calibrated on training texts that the models haven't seen: it lies above
 the cross-entropy of all but a given share of them. Null texts and texts without letters are `und`
-and rejected. Ties go to the first language in alphabetical order.
+and rejected. Ties go to the first language in alphabetical order. A model without languages, learned from
+a table without labels, calls every text `und` and rejects only those without letters.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from rollcall.llm.text_arrays import BASE, mix, slices
 ORDER = 4
 DISCOUNT = 0.75
 TRAINING_BYTES = 2_000_000  # text that a language's model is fitted on; more rows don't sharpen it
+PASSAGES = 16  # drawn from a text that is too long to learn from as a whole
 ALPHABET = 50_000  # size of the uniform distribution below the single letters
 BLOCK = 1 << 16  # letters scored at once; bounds the memory that a long text takes
 MARGIN = 1.25  # a rejected text is this many times less predictable than the calibration texts
@@ -158,19 +160,26 @@ def fit(texts: dict[str, list[str]]) -> Model:
     return model
 
 
+def passages(text: Column, size: Column, limit: int) -> Column:
+    """About `limit` of a text's `size` bytes, in passages of equal length from its start to its end; short texts whole."""
+    length = F.length(text)
+    part = F.greatest(F.lit(1), F.floor(length * (limit / PASSAGES) / size)).cast("int")
+    starts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.floor((length - part) * i / (PASSAGES - 1)).cast("int") + 1)
+    return F.when(size <= limit, text).otherwise(F.array_join(F.transform(starts, lambda at: F.substring(text, at, part)), " "))
+
+
 def training_sample(labelled: DataFrame, key: str, text: str, language: str, size: int) -> dict[str, list[str]]:
-    """About `size` bytes of whole texts per language, drawn by hashed key; texts longer than `size` are left out."""
-    rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(language).alias("lang"), F.col(text).alias("text"), F.octet_length(text).alias("size"),
-        (F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)).alias("draw")).where(F.col("size") <= size // 8)
-    shares = {r["lang"]: size / max(1, r["total"]) for r in rows.groupBy("lang").agg(F.sum("size").alias("total")).collect()}
-    if not shares:
-        raise ValueError("no labelled text to learn languages from")
-    drawn = None
-    for lang, share in shares.items():
-        own = (F.col("lang") == lang) & (F.col("draw") < share)
-        drawn = own if drawn is None else drawn | own
-    texts: dict[str, list[str]] = {lang: [] for lang in shares}
+    """About `size` bytes of texts per language, drawn by hashed key; of a text above an eighth of that, passages."""
+    body, limit = F.col(text), size // 8
+    drawn_by = F.xxhash64(F.col(key), F.when(F.col(key).isNull(), body), F.lit("sample"))  # rows without a key by their text
+    rows = labelled.where(F.col(language).isNotNull() & body.rlike(r"\p{L}")).select(
+        F.col(language).alias("lang"), passages(body, F.octet_length(body), limit).alias("text"),
+        F.least(F.octet_length(body), F.lit(limit)).alias("size"), (F.pmod(drawn_by, F.lit(1 << 30)) / (1 << 30)).alias("draw"))
+    found = rows.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("least")).collect()
+    drawn = F.lit(False)
+    for r in found:  # at least one text of each language
+        drawn = drawn | (F.col("lang") == r["lang"]) & ((F.col("draw") < size / r["total"]) | (F.col("draw") == r["least"]))
+    texts: dict[str, list[str]] = {r["lang"]: [] for r in found}
     for row in rows.where(drawn).orderBy("draw").select("lang", "text").toLocalIterator():
         texts[row["lang"]].append(row["text"])
     return texts
@@ -178,8 +187,10 @@ def training_sample(labelled: DataFrame, key: str, text: str, language: str, siz
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
           size: int = TRAINING_BYTES, rejected: float = 0.001) -> Model:
-    """Fit models on a bounded sample of labelled rows; every fifth text calibrates the rejection."""
+    """Fit models on a bounded sample of labelled rows; every fifth text calibrates the rejection. No labels, no languages."""
     texts = training_sample(labelled, key, text, language, size)
+    if not texts:
+        return Model([], [], [], [], [])
     model = fit({lang: [t for i, t in enumerate(found) if i % 5 or len(found) < 5] for lang, found in texts.items()})
     table = letters_table()
     unseen = [letters(t, table) for found in texts.values() for t in found[::5]]
@@ -199,8 +210,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for piece, last in slices(batches):
             for t in piece.to_pylist():
                 codes = letters(t, table)
-                if not len(codes):
-                    names.append("und"), scores.append(0.0), refused.append(True)
+                if not len(codes) or not m.languages:
+                    names.append("und"), scores.append(0.0), refused.append(not len(codes))
                     continue
                 e = m.entropies(codes)
                 best = int(e.argmin())
