@@ -1,11 +1,17 @@
 """Extract the main text of web pages with the templates of their hosts.
 
-The tokens of a page are its tags (with class and id) and its blocks of text. Over the pages of one
-host each token has an occurrence vector: how often it occurs on each page. Tokens with equal vectors
-form an equivalence class. A class is valid if its tokens occur once on most pages of the host, as the
-frame of a template does; valid classes nest in the frame of the page. Text in a valid class is the
-template's own and goes, unless it lies in the article; what is left are the slots. The slots inside
-the article (or, without one, the body) make the text, less menus, forms, adverts and the like.
+The tokens of a page are its elements (with class and id) and its blocks of text. Over the pages of one
+host each token has an occurrence vector: on which pages it occurs once. Tokens with equal vectors form
+an equivalence class. A class is valid if it has a text or several elements and shows on most pages of the
+host, as the frame of a template does. The elements of all valid classes nest into one template; its slots hold
+the text that changes from page to page. The main slots are those inside the smallest element that still
+has most of the host's changing text: going inwards stops where hardly any text would be left out. An
+<article> or <main> that holds more than half of it is taken at once. Text in a valid class is the
+template's own and goes, inside the article as well.
+
+Menus, forms, adverts and the like are set aside by tag and class names, but never an element around
+the article. Pages without the main element, and hosts with too few pages for a template, give the text
+of their articles if that is the larger part, or else all text that isn't set aside.
 
 Vectors are compared by sums of hashed page ids, which add up before the shuffle, so a host with very
 many pages is no burden. Null and empty pages have an empty text; pages without a host share one.
@@ -16,13 +22,19 @@ from __future__ import annotations
 
 import html as markup
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import cut_lineage
+
 MIN_PAGES, SHARE = 5, 0.6  # a template shows on so many pages, and on this share of its host's pages
+INWARDS = 0.9  # an inner element is the main one if it leaves out more than the rest of its outer element's text
 PIECES = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|iframe|svg)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
@@ -33,79 +45,183 @@ ASIDE = set("nav header footer aside form button menu dialog head title".split()
 ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget"
     r"|footer|header|masthead|comments?|replies|disqus|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search)(?:$|[\s_-])", re.I)
+LAYOUT = re.compile(r"^(?:no|not|non|with|without|has|have|hide|show)[_-]|[_-](?:none|off|layout|enabled|disabled)$", re.I)  # tells of a part elsewhere
+ARTICLE = ("article", "main")
+ALONE = set("dd dt li option p td th tr".split())  # ends where the next one starts
+
+
+class Element:
+    """An open or closed element of a page; `aside` if its own names tell that it isn't main text."""
+
+    __slots__ = ("name", "token", "aside", "up", "article", "hidden", "size")
+
+    def __init__(self, name: str, token: int, aside: bool, up: Element | None):
+        self.name, self.token, self.aside, self.up = name, token, aside, up
+        self.article = name in ARTICLE or up is not None and up.article
+        self.hidden, self.size = False, 0
+
+    def around(self) -> Iterator[Element]:
+        """This element and all that it lies in."""
+        at: Element | None = self
+        while at is not None:
+            yield at
+            at = at.up
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(token, text, in article, set aside) of each tag and each block of text, in page order."""
-    text, at, article, hidden, depth = [], 0, 0, "", 0
+def number(token: str, text: bool = False) -> int:
+    """A token as a 64-bit number, odd for text and even for elements."""
+    return int.from_bytes(blake2b(token.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True) & ~1 | text
 
-    def block() -> Iterator[tuple[str, str, bool, bool]]:
+
+@lru_cache(1 << 14)
+def described(name: str, attributes: str, article: bool) -> tuple[int, bool]:
+    """An element's token, and whether its names set it aside; a header inside an article belongs to it."""
+    roles = " ".join("".join(found) for found in NAMES.findall(attributes)).split()
+    token = number(name if name in ARTICLE else re.sub(r"\d+", "", " ".join([name, *roles])))
+    if name in ("html", "body", *ARTICLE):
+        return token, False
+    hints = [m[0].strip("_-").lower() for role in roles if not LAYOUT.search(role) and (m := ROLES.search(role))]
+    hints += [name] if name in ASIDE else []
+    return token, any(hint != "header" or not article for hint in hints)
+
+
+def parsed(page: str) -> tuple[list[Element], list[tuple[str, Element]]]:
+    """The elements of a page and its blocks of text with the element around each, in page order."""
+    here = Element("", 0, False, None)
+    elements, texts, text, at = [here], [], [], 0
+
+    def block() -> None:
         said = " ".join(markup.unescape("".join(text)).split())
         text.clear()
         if said:
-            yield "text " + said, said, article > 0, bool(hidden)
+            texts.append((said, here))
 
     for m in PIECES.finditer(page):
         text.append(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
-        if not name or name in INLINE and name != "wbr":
-            continue
-        yield from block()
-        roles = " ".join("".join(found) for found in NAMES.findall(m[4])) if m[4] else ""
-        yield f"{m[2]}{name} {roles}", "", article > 0, bool(hidden)
-        if name in VOID:
+        if name in ("br", "wbr"):  # the text goes on in the same block
+            text.append(" ")
+        if not name or name in INLINE or name == "br":
             continue
-        if hidden:
-            depth += (name == hidden) * (-1 if m[2] else 1)
-            hidden = hidden if depth else ""
-        elif not m[2] and (name in ASIDE and not (name == "header" and article) or ROLES.search(roles)):
-            hidden, depth = name, 1
-        elif name in ("article", "main"):
-            article = max(0, article + (-1 if m[2] else 1))
+        block()
+        if m[2]:
+            closed = next((e for e in here.around() if e.name == name), None)
+            here = closed.up if closed else here
+        elif name not in VOID:
+            if here.name == "p" or here.name == name and name in ALONE:
+                here = here.up
+            here = Element(name, *described(name, m[4] or "", here.article), here)
+            elements.append(here)
     text.append(page[at:])
-    yield from block()
+    block()
+    for said, inside in texts:
+        for e in inside.around():
+            e.size += len(said)
+    hide(elements)
+    free_article(elements, texts)
+    return elements, texts
+
+
+def hide(elements: list[Element]) -> None:
+    """Mark everything in elements that are set aside."""
+    for e in elements:
+        e.hidden = e.aside or e.up is not None and e.up.hidden
+
+
+def free_article(elements: list[Element], texts: list[tuple[str, Element]]) -> None:
+    """Don't set aside what lies around the article: the largest one, or else the place of the headline, or a form around all."""
+    found = [e for e in elements if e.name in ARTICLE and e.size] or [e.up for e in elements if e.name == "h1"] or [e for e in elements if e.name == "form"]
+    if found and all(e.hidden for e in found):
+        largest = max(found, key=lambda e: e.size)
+        if largest.size > sum(len(said) for said, e in texts if not e.hidden):
+            for e in largest.around():
+                e.aside = False
+            hide(elements)
 
 
 def page_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The tokens that occur once on each page, outside the article."""
+    """The tokens that occur once on each page."""
     for batch in batches:
         out = []
         for page in batch:
-            seen: dict[str, int] = {}
-            for token, _, article, _ in blocks(page.as_py() or ""):
-                if not article:
-                    seen[token] = seen.get(token, 0) + 1
+            elements, texts = parsed(page.as_py() or "")
+            seen = Counter([e.token for e in elements[1:]] + [number(said, True) for said, _ in texts])
             out.append([t for t, n in seen.items() if n == 1])
-        yield pa.array(out, pa.list_(pa.string()))
+        yield pa.array(out, pa.list_(pa.int64()))
+
+
+def changing(page: str, template: set[int]) -> tuple[dict[int, Element], list[tuple[str, Element]]]:
+    """The template's elements on a page by their tokens, and the text in its slots."""
+    elements, texts = parsed(page)
+    seen = Counter(e.token for e in elements)
+    frame = {e.token: e for e in elements if e.token in template and seen[e.token] == 1}
+    return frame, [(said, e) for said, e in texts if not e.hidden and number(said, True) not in template]
 
 
-def slot_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The text in the article's slots of each page."""
+SLOTS = "array<struct<token:bigint,size:bigint,article:boolean>>"
+
+
+def slot_sizes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """How much changing text each element of the template holds on each page; token 0 is the whole page."""
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("size", pa.int64()), ("article", pa.bool_())]))
     for pages, templates in batches:
         out = []
         for page, template in zip(pages, templates):
-            own = set(template.as_py() or ())
-            found = [(said, article) for token, said, article, aside in blocks(page.as_py() or "") if said and not aside and (article or token not in own)]
-            inside = [said for said, article in found if article]
-            out.append(" ".join(inside or [said for said, _ in found]))
+            frame, texts = changing(page.as_py() or "", set(template.as_py() or ()))
+            sizes: Counter = Counter()
+            for said, inside in texts:
+                for e in inside.around():
+                    if e.up is None or frame.get(e.token) is e:
+                        sizes[e.token, e.name in ARTICLE] += len(said)
+            out.append([{"token": t, "size": n, "article": a} for (t, a), n in sizes.items()])
+        yield pa.array(out, kind)
+
+
+def slot_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The text in the main slots of each page."""
+    for pages, templates, mains in batches:
+        out = []
+        for page, template, main in zip(pages, templates, mains):
+            frame, texts = changing(page.as_py() or "", set(template.as_py() or ()))
+            top = frame.get(main.as_py())
+            found = [said for said, inside in texts if top and any(e is top for e in inside.around())]
+            if not found:
+                found = [said for said, inside in texts if inside.article]
+                if 2 * sum(map(len, found)) <= sum(len(said) for said, _ in texts):
+                    found = [said for said, _ in texts]
+            out.append(" ".join(found))
         yield pa.array(out, pa.string())
 
 
 def host_templates(pages: DataFrame, key: str, host: str, html: str) -> DataFrame:
-    """(host, template): the text tokens in the valid equivalence classes of each host."""
-    tokens = pages.select(F.col(host).alias("host"), F.xxhash64(key).alias("page"), F.explode(F.arrow_udf(page_tokens, "array<string>")(html)).alias("token"))
+    """(host, template): the tokens in the valid equivalence classes of each host."""
+    tokens = pages.select(F.col(host).alias("host"), F.xxhash64(key).alias("page"), F.explode(F.arrow_udf(page_tokens, "array<bigint>")(html)).alias("token"))
     vectors = tokens.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"))
     sizes = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("all"))
     usual = vectors.where(F.col("pages") >= MIN_PAGES).join(sizes, "host").where(F.col("pages") >= SHARE * F.col("all"))
-    classes = usual.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
-    texts = F.filter(F.flatten(F.collect_list("tokens")), lambda t: t.startswith("text "))
-    return classes.groupBy("host").agg(texts.alias("template")).where(F.size("template") > 0)
+    classes = usual.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens")).where("size(tokens) > 1 or tokens[0] % 2 != 0")
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+
+
+def main_elements(pages: DataFrame, host: str, html: str, template: str) -> DataFrame:
+    """(host, main): the template's element around the main slots of each host, 0 for the whole page."""
+    slots = pages.where(F.col(template).isNotNull()).select(F.col(host).alias("host"), F.inline(F.arrow_udf(slot_sizes, SLOTS)(html, template)))
+    slots = slots.groupBy("host", "token", "article").agg(F.sum("size").alias("size"))
+    nested = slots.groupBy("host").agg(F.max("size").alias("all"), F.array_sort(F.collect_list(
+        F.struct((-F.col("size")).alias("minus"), (F.col("token") != 0).alias("inner"), "token", "article"))).alias("outside_in"))
+    large = F.filter("outside_in", lambda e: -2 * e["minus"] > F.col("all"))  # any two of them share text, so they nest
+    articles = F.filter(large, lambda e: e["article"])
+    inmost = F.aggregate(large, F.get(large, F.lit(0)), lambda outer, e: F.when(-e["minus"] < -INWARDS * outer["minus"], e).otherwise(outer))
+    return nested.select("host", F.coalesce(F.element_at(F.when(F.size(articles) > 0, articles), -1), inmost)["token"].alias("main"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
     """Add the main text of every page."""
     hosted = pages.withColumn("_host", F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)))
-    templates = host_templates(hosted, key, "_host", html).select(F.col("host").alias("_of"), F.col("template").alias("_template"))
-    joined = hosted.join(templates, F.col("_host") == F.col("_of"), "left")
-    return joined.withColumn(to, F.arrow_udf(slot_texts, "string")(html, "_template")).drop("_host", "_of", "_template")
+    templates = cut_lineage(host_templates(hosted, key, "_host", html).select(F.col("host").alias("_of"), F.col("template").alias("_template")), "templates")
+    same = F.col("_host") == F.col("_of")
+    mains = main_elements(hosted.join(templates, same), "_host", html, "_template")
+    templates = cut_lineage(templates.join(mains, F.col("_of") == F.col("host"), "left").select("_of", "_template", F.col("main").alias("_main")), "main-slots")
+    joined = hosted.join(templates, same, "left")
+    return joined.withColumn(to, F.arrow_udf(slot_texts, "string")(html, "_template", "_main")).drop("_host", "_of", "_template", "_main")
