@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, chat_perspectives, decontamination, language_id, licenses, main_text, near_duplicates
+from rollcall.llm import bpe, chat_perspectives, collocations, decontamination, language_id, licenses, main_text, near_duplicates
 from rollcall.llm import quality_thresholds, repeated_passages, sharding
 
 SHARDS = 24
@@ -97,3 +97,8 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     cutoffs = quality_thresholds.choose_cutoffs(quality_thresholds.measure(good), "lang")
     judged = quality_thresholds.judge(quality_thresholds.measure(docs), cutoffs, "lang")
     return judged.select("doc_id", *quality_thresholds.MEASURES, "base_failed", "kept")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best phrases of each language."""
+    return collocations.collocations(table(spark, root, "documents")).withColumnRenamed("grp", "lang")
