@@ -3,8 +3,9 @@
 A phrase holds two to four words of one piece of text (punctuation and line ends part pieces). A sample
 of the rows proposes frequent phrases. One pass over all rows then counts these and their negative border:
 phrases that were not proposed although all their shorter parts were. If a phrase of the border turns out
-frequent, longer ones around it may have been missed, so a further pass counts those, until no new phrase
-appears. The sample thus decides how many passes run, never what is found.
+frequent, longer ones around it may have been missed. A further pass then counts every phrase whose parts are
+frequent or are counted in that pass themselves, after which none can be missing. The sample thus decides
+how much is counted, never what is found.
 
 These passes count 64-bit hashes. A last one counts the texts of the frequent phrases, so that phrases
 whose hashes are equal are told apart. Tasks know frequent phrases by a bit map of bounded size; a bit set
@@ -16,10 +17,11 @@ taken whole, long ones in overlapping blocks. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +64,20 @@ class Words:
         mask = np.uint64(8 * len(bits) - 1)
         return [(bits[(h & mask) >> np.uint64(3)] >> (h & np.uint64(7)).astype(np.uint8)) & 1 == 1 for h in self.hashes]
 
-    def bordering(self, bits: np.ndarray) -> list[np.ndarray]:
-        """Phrases whose shorter parts are all in a bit map; for single words, all."""
-        shorter = self.within(bits)
-        return [self.whole[0], *[part[:-1] & part[1:] for part in shorter[:-1]]]
+    def wanted(self, maps: list[np.ndarray]) -> list[np.ndarray]:
+        """Phrases to count in the pass that knows these bit maps: none yet, those proposed, or also those found frequent."""
+        if not maps:
+            return self.whole
+        proposed = self.within(maps[0])
+        border = [self.whole[0], *[whole & part[:-1] & part[1:] for whole, part in zip(self.whole[1:], proposed)]]
+        if len(maps) == 1:
+            return border
+        frequent = self.within(maps[1])
+        out, hopeful = [np.zeros(len(self.whole[0]), bool)], frequent[0]
+        for whole, counted, often in zip(self.whole[1:], border[1:], frequent[1:]):
+            out.append(whole & hopeful[:-1] & hopeful[1:] & ~counted)
+            hopeful = out[-1] | (counted & often)
+        return out
 
     def spelled(self, at: np.ndarray, n: int) -> pa.Array:
         """The phrases of n words that start at the given words, joined by single spaces."""
@@ -100,9 +112,11 @@ def blocks(texts: pa.Array, salts: np.ndarray, size: int) -> Iterator[tuple[Word
         row = int(np.searchsorted(offsets, start, "right")) - 1
         ends = offsets[row + 1:int(np.searchsorted(offsets, stop, "left")) + 1] - start
         words = Words(folded(raw[start:stop]), ends, salts[row:], known)
-        yield words, row
         known = min(LONGEST - 1, int((words.text == len(ends) - 1).sum())) if inner else 0
         start = start + int(words.starts[-known]) if known else stop
+        yield words, row
+        del words  # before the next block takes its room
+    pa.default_memory_pool().release_unused()
 
 
 def salts_of(groups: pa.Array) -> np.ndarray:
@@ -110,30 +124,28 @@ def salts_of(groups: pa.Array) -> np.ndarray:
     return mix(span_hashes(prefix_hashes(raw), offsets[:-1], offsets[1:]) + np.uint64(1))
 
 
-def hashed_counts(docs: DataFrame, maps: Callable[[], list[np.ndarray]], size: int) -> DataFrame:
-    """(phrase, words, n) by hash: phrases bordering on the last bit map but on no earlier one; without maps, all."""
+def hashed_counts(docs: DataFrame, maps: list[Broadcast], size: int) -> DataFrame:
+    """(phrase, words, n) by hash for the phrases that these bit maps leave to count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = maps()
+        known = [one.value for one in maps]
         for batch in batches:
             for words, _ in blocks(batch["text"], salts_of(batch["grp"]), size):
-                wanted = [a & b for a, b in zip(words.whole, words.fresh)]
-                for i, bits in enumerate(known):
-                    border = words.bordering(bits)
-                    wanted = [a & (b if i == len(known) - 1 else ~b) for a, b in zip(wanted, border)]
-                for n, (hashes, want) in enumerate(zip(words.hashes, wanted), 1):
-                    value, times = np.unique(hashes[want], return_counts=True)
+                found = [hashes[want & fresh] for hashes, want, fresh in zip(words.hashes, words.wanted(known), words.fresh)]
+                del words
+                for n, hashes in enumerate(found, 1):
+                    value, times = np.unique(hashes, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(value.view(np.int64)), pa.array(np.full(len(value), n, np.int32)), pa.array(times)], ["phrase", "words", "n"])
 
     return docs.mapInArrow(count, "phrase long, words int, n long").groupBy("phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def spelled_counts(docs: DataFrame, frequent: Callable[[], list[np.ndarray]], size: int) -> DataFrame:
+def spelled_counts(docs: DataFrame, frequent: Broadcast, size: int) -> DataFrame:
     """(grp, phrase, words, n) by text for phrases in the bit map; words 0 gives each group's number of words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent()[-1]
+        bits = frequent.value
         for batch in batches:
             groups = batch["grp"]
             for words, row in blocks(batch["text"], salts_of(groups), size):
@@ -167,30 +179,19 @@ def bit_map(hashes: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, group: str, text: str, least: int, sample: float = SAMPLE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(grp, phrase, words, n) for all phrases of one to four words found `least` times, and words 0 for the number of words."""
     docs = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"), F.coalesce(text, F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    shared = []
-
-    def maps() -> Callable[[], list[np.ndarray]]:
-        held = list(shared)
-        return lambda: [one.value for one in held]
-
-    proposed = hashed_counts(docs.sample(sample, seed=1), maps(), block_bytes).where(F.col("n") >= max(2, int(least * sample / 2)))
+    share = docs.sparkSession.sparkContext.broadcast
+    proposed = hashed_counts(docs.sample(sample, seed=1), [], block_bytes).where(F.col("n") >= max(2, int(least * sample / 2)))
     proposed = cut_lineage(proposed, "proposed-phrases")
-    shared.append(context.broadcast(bit_map(proposed)))
-    frequent = None
-    while True:
-        counted = cut_lineage(hashed_counts(docs, maps(), block_bytes).where(F.col("n") >= least), "counted-phrases")
-        missed = counted.where(F.col("words") < LONGEST)
-        if frequent is None:
-            missed = missed.join(proposed, ["phrase", "words"], "left_anti")
-        frequent = counted if frequent is None else frequent.unionByName(counted)
-        closed = missed.isEmpty()
-        shared.append(context.broadcast(bit_map(frequent)))
-        if closed:
-            break
-    out = cut_lineage(spelled_counts(docs, maps(), block_bytes).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
-    for one in shared:
-        one.destroy()
+    first = share(bit_map(proposed))
+    frequent = cut_lineage(hashed_counts(docs, [first], block_bytes).where(F.col("n") >= least), "frequent-phrases")
+    second = share(bit_map(frequent))
+    if not frequent.where(F.col("words") < LONGEST).join(proposed, ["phrase", "words"], "left_anti").isEmpty():
+        missed = cut_lineage(hashed_counts(docs, [first, second], block_bytes).where(F.col("n") >= least), "missed-phrases")
+        second.destroy()
+        second = share(bit_map(frequent.unionByName(missed)))
+    out = cut_lineage(spelled_counts(docs, second, block_bytes).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    first.destroy()
+    second.destroy()
     return out
 
 
