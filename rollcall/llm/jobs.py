@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import bpe, chat_perspectives, collocations, decontamination, language_id, licenses, main_text, near_duplicates
 from rollcall.llm import quality_thresholds, repeated_passages, sharding
+from rollcall.session import cut_lineage
 
 SHARDS = 24
 
@@ -92,10 +93,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures and whether it passes the quality rules, with cutoffs by language."""
-    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
-    good = docs.join(labels.where("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
-    cutoffs = quality_thresholds.choose_cutoffs(quality_thresholds.measure(good), "lang")
-    judged = quality_thresholds.judge(quality_thresholds.measure(docs), cutoffs, "lang")
+    measured = quality_thresholds.measure(table(spark, root, "documents").select("doc_id", "lang", "text")).drop("text")
+    measured = cut_lineage(measured, "measures")
+    good = table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    cutoffs = quality_thresholds.choose_cutoffs(measured.join(good, "doc_id"), "lang", "doc_id")
+    judged = quality_thresholds.judge(measured, cutoffs, "lang")
     return judged.select("doc_id", *quality_thresholds.MEASURES, "base_failed", "kept")
 
 

@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are chosen so that few good texts are lost.
 
 Each text is measured (words, symbols, repeated lines and word runs). A rule rejects texts whose ratio
-exceeds a cutoff. Cutoffs are chosen for each stratum and rule on labelled texts: from the mildest
-on, a stricter one is taken as long as an exact binomial test shows that it rejects at most `risk` of
-the good texts. The error level is divided by the number of strata and rules; the fixed order of the
-cutoffs needs no further correction. Strata with too few labels keep the rule switched off.
+exceeds its cutoff. In each stratum, one half of the texts labelled good proposes the cutoffs of all rules
+for each of LEVELS, from mild to strict. The other half tests them: a stricter level is taken as long as an
+exact binomial test shows that all rules together reject at most `risk` of the good texts. The error level
+is divided by the number of strata; the fixed order of the levels needs no further correction. Strata with
+too few labels reject nothing.
 
 Null texts have no words. Texts of fewer than 50 words, or with more than half of their words in
 repeated three-word runs, fail whatever the labels say. A null stratum is a stratum of its own.
@@ -24,7 +25,7 @@ from rollcall.llm.text_arrays import buffer_of, mix, prefix_hashes, slices, span
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
-CUTOFFS = [1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.05]
+LEVELS = [0.0, 0.0005, 0.001, 0.0015, 0.002, 0.003, 0.004]  # share of good texts beyond each rule's cutoff
 
 
 def repeats(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,17 +105,31 @@ def shown_safe(rejected: int, good: int, risk: float, error: float) -> bool:
     return rejected <= risk * good and sum(math.exp(log(k)) for k in range(rejected + 1)) <= error
 
 
-def choose_cutoffs(good: DataFrame, stratum: str, risk: float = 0.01, error: float = 0.05) -> dict[str | None, dict[str, float]]:
-    """The strictest safe cutoff of each rule in each stratum, from measured texts labelled good."""
-    counts = [F.sum((r > c).cast("int")).alias(f"{name}|{i}") for name, r in ratios().items() for i, c in enumerate(CUTOFFS)]
-    rows = good.where(~F.col("base_failed")).groupBy(stratum).agg(F.count("*").alias("good"), *counts).collect()
-    tests, chosen = max(1, len(rows) * len(ratios())), {}
-    for row in rows:
-        for name in ratios():
-            for i, cutoff in enumerate(CUTOFFS):
-                if not shown_safe(row[f"{name}|{i}"], row["good"], risk, error / tests):
-                    break
-                chosen.setdefault(row[stratum], {})[name] = cutoff
+def choose_cutoffs(good: DataFrame, stratum: str, key: str, risk: float = 0.01, error: float = 0.05) -> dict[str | None, dict[str, float]]:
+    """The strictest safe cutoffs of each stratum, from measured texts labelled good; `key` deals them into halves."""
+    half = F.pmod(F.xxhash64(key), F.lit(2))
+    good = good.where(~F.col("base_failed")).select(F.col(stratum).alias("stratum"), half.alias("half"), *[r.alias(name) for name, r in ratios().items()])
+    levels = F.array(*[F.lit(1 - level) for level in LEVELS])
+    proposed = good.where("half = 0").groupBy("stratum").agg(*[F.percentile_approx(name, levels, 100_000).alias(name) for name in ratios()]).collect()
+    chosen: dict[str | None, dict[str, float]] = {}
+    if not proposed:
+        return chosen
+    beyond = []
+    for i in range(len(LEVELS)):
+        lost = F.lit(False)
+        for row in proposed:
+            over = F.lit(False)
+            for name in ratios():
+                over = over | (F.col(name) > row[name][i])
+            lost = lost | (F.col("stratum").eqNullSafe(F.lit(row["stratum"])) & over)
+        beyond.append(F.count_if(lost).alias(str(i)))
+    tested = {row["stratum"]: row for row in good.where("half = 1").groupBy("stratum").agg(F.count("*").alias("good"), *beyond).collect()}
+    for row in proposed:
+        test = tested.get(row["stratum"])
+        for i in range(len(LEVELS)):
+            if test is None or not shown_safe(test[str(i)], test["good"], risk, error / len(proposed)):
+                break
+            chosen[row["stratum"]] = {name: row[name][i] for name in ratios()}
     return chosen
 
 
