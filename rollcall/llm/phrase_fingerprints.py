@@ -26,50 +26,51 @@ EMPTY = "f" * 8  # a bin without phrases
 MOST_PHRASES = 1 << 19
 
 
-def phrase_ends(text: bytes, most: int = MOST_PHRASES) -> np.ndarray:
-    """Where the phrases of a text end."""
-    seen: set[bytes] = set()
-    ends, start, size, n = [], 0, 1, len(text)
-    while start < n:
-        # All beginnings of a phrase are phrases, so the longest known one is found from any length.
-        if text[start:start + size] in seen:
-            size += 1
-            while start + size <= n and text[start:start + size] in seen:
-                size += 1
+def phrase_ends(text: bytes, most: int = MOST_PHRASES) -> list[int]:
+    """Where the phrases of a text end. A phrase is a node of a tree; nodes are numbered in steps of 256, the letters."""
+    tree: dict[int, int] = {}
+    known, ends = tree.get, []
+    node, new = 0, 256
+    for at, letter in enumerate(text, 1):
+        after = known(node + letter)
+        if after is not None:
+            node = after
+            continue
+        if new > 256 * most:
+            tree.clear()
+            new = 256
         else:
-            while size > 1 and text[start:start + size - 1] not in seen:
-                size -= 1
-        if len(seen) >= most:
-            seen.clear()
-        seen.add(text[start:start + size])
-        start += size
-        ends.append(start)
-    if ends:
-        ends[-1] = n
-    return np.array(ends, np.int64)
-
-
-def least_hashes(raw: np.ndarray, ends: np.ndarray, out: np.ndarray) -> None:
-    """Lower the bins of `out` to the hashes of the phrases of one text, a block of the text at a time."""
-    starts = np.r_[0, ends[:-1]]
-    at = 0
+            tree[node + letter] = new
+            new += 256
+        node = 0
+        ends.append(at)
+    if node:
+        ends.append(len(text))
+    return ends
+
+
+def least_hashes(raw: np.ndarray, offsets: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bins of all texts in a row, from the ends of all their phrases; a block of phrases at a time."""
+    bins = np.full((len(offsets) - 1) * BINS, 2**32 - 1, np.uint32)
+    starts, at = np.r_[0, ends[:-1]], 0
     while at < len(ends):
         stop = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, "right")))
-        low = starts[at]
+        low, own = starts[at], np.searchsorted(offsets, starts[at:stop], "right") - 1
         value = span_hashes(prefix_hashes(raw[low:ends[stop - 1]]), starts[at:stop] - low, ends[at:stop] - low)
-        np.minimum.at(out, (value % np.uint64(BINS)).astype(np.int64), np.minimum(value >> np.uint64(32), 2**32 - 2).astype(np.uint32))
+        into = own * BINS + (value % np.uint64(BINS)).astype(np.int64)
+        np.minimum.at(bins, into, np.minimum(value >> np.uint64(32), 2**32 - 2).astype(np.uint32))
         at = stop
+    return bins.reshape(-1, BINS)
 
 
 def fingerprinted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     done: list[str] = []
     for piece, last in slices(batches):
         raw, offsets = buffer_of(piece)
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            bins = np.full(BINS, 2**32 - 1, np.uint32)
-            if b > a:
-                least_hashes(raw[a:b], phrase_ends(raw[a:b].tobytes()), bins)
-            done.append(bins.astype(">u4").tobytes().hex())
+        bounds = offsets.tolist()
+        ends = [np.array(phrase_ends(raw[a:b].tobytes()), np.int64) + a for a, b in zip(bounds, bounds[1:])]
+        bins = least_hashes(raw, offsets, np.concatenate([np.zeros(0, np.int64), *ends]))
+        done += [row.tobytes().hex() for row in bins.astype(">u4")]
         if last:
             yield pa.array(done, pa.string())
             done = []

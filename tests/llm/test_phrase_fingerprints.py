@@ -20,14 +20,14 @@ def test_phrases_equal_a_plain_parse():
     for letters in (b"a", b"ab", bytes(range(256))):
         for n in (0, 1, 2, 9, 500, 3000):
             text = bytes(rng.choice(letters) for _ in range(n))
-            ends = phrase_fingerprints.phrase_ends(text).tolist()
+            ends = phrase_fingerprints.phrase_ends(text)
             assert {text[a:b] for a, b in zip([0, *ends], ends)} == plain_phrases(text)
             assert not text or ends[-1] == n
 
 
 def test_a_full_dictionary_starts_again():
     text = bytes(random.Random(2).choice(b"abc") for _ in range(5000))
-    ends = phrase_fingerprints.phrase_ends(text, most=50).tolist()
+    ends = phrase_fingerprints.phrase_ends(text, most=50)
     assert ends[-1] == 5000 and len(ends) > len(phrase_fingerprints.phrase_ends(text))
     assert {text[a:b] for a, b in zip([0, *ends[:50]], ends[:50])} <= plain_phrases(text)
 
