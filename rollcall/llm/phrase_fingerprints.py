@@ -12,8 +12,6 @@ fingerprints. Null and empty texts have no phrases: they are like each other and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -63,26 +61,23 @@ def least_hashes(raw: np.ndarray, offsets: np.ndarray, ends: np.ndarray) -> np.n
     return bins.reshape(-1, BINS)
 
 
-def fingerprinted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def fingerprinted(texts: pa.Array) -> pa.Array:
     done: list[str] = []
-    for piece, last in slices(batches):
+    for piece, _ in slices(iter([texts])):
         raw, offsets = buffer_of(piece)
         bounds = offsets.tolist()
         ends = [np.array(phrase_ends(raw[a:b].tobytes()), np.int64) + a for a, b in zip(bounds, bounds[1:])]
         bins = least_hashes(raw, offsets, np.concatenate([np.zeros(0, np.int64), *ends]))
         done += [row.tobytes().hex() for row in bins.astype(">u4")]
-        if last:
-            yield pa.array(done, pa.string())
-            done = []
+    return pa.array(done, pa.string())
 
 
-def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     empty = np.frombuffer(EMPTY.encode(), np.uint64)[0]
-    for pair in batches:
-        a, b = (buffer_of(side.fill_null(EMPTY * BINS))[0].view(np.uint64).reshape(-1, BINS) for side in pair)
-        used = (a != empty) | (b != empty)
-        same = ((a == b) & used).sum(1)
-        yield pa.array(np.where(used.any(1), same / np.maximum(used.sum(1), 1), 1.0))
+    a, b = (buffer_of(side.fill_null(EMPTY * BINS))[0].view(np.uint64).reshape(-1, BINS) for side in (a, b))
+    used = (a != empty) | (b != empty)
+    same = ((a == b) & used).sum(1)
+    return pa.array(np.where(used.any(1), same / np.maximum(used.sum(1), 1), 1.0))
 
 
 def fingerprint(text: Column | str) -> Column:
