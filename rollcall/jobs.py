@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date
-from rollcall.operators import absence, activity, quality, scd2, warehouse
-from rollcall.plans import chain, reports, source_reports
+from rollcall.operators import absence, activity, courses, identity, leave, quality, scd2, warehouse
+from rollcall.plans import chain, landing, reports, source_reports
 from rollcall.session import scratch_path
 from rollcall.sources import meetings, storage
 from rollcall.sources.tables import read_source
@@ -84,6 +84,11 @@ def absence_matrix(spark: SparkSession, root: str) -> DataFrame:
     return absence.absence_matrix(chain.store(spark, root).charges())
 
 
+def leave_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Who is on leave on which day, by the team calendars."""
+    return leave.leave_calendar(chain.store(spark, root).events())
+
+
 # Enrichment and reconciliation -------------------------------------------------------------
 
 def employee_activity_build(
@@ -127,6 +132,39 @@ def course_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.course_monthly_activity(chain.store(spark, root).activity().drop("id"))
 
 
+def all_sources_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Activity from calendars, timesheets and absence records in one stored table."""
+    found = chain.store(spark, root)
+    return landing.load_all_sources(found, f"{found.folder}/all-sources")
+
+
+def identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Every name and email seen in meetings and calendars, linked to one employee where that is certain."""
+    found = chain.store(spark, root)
+    return identity.resolve_identities(found.attendance(), found.events(), found.source("staff"))
+
+
+def absence_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """Absence records, calendar leave and booked hours per employee and day."""
+    s = chain.store(spark, root).source
+    return leave.absence_cross_check(leave_calendar(spark, root), s("absences"), s("timesheets"), s("staff"))
+
+
+def timesheet_attendance_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Booked weeks beside meeting minutes and calendar absence."""
+    found = chain.store(spark, root)
+    return leave.timesheet_attendance_gaps(found.source("timesheets"), found.source("staff"), found.attendance(), found.charges())
+
+
+def unaccounted_days(
+    spark: SparkSession, root: str, start: dt.date | str = "2025-01-01", end: dt.date | str = "2025-06-30"
+) -> DataFrame:
+    """Stretches of working days on which an employee left no trace in any source."""
+    found = chain.store(spark, root)
+    return leave.unaccounted_days(
+        found.source("staff"), found.source("timesheets"), found.source("absences"), leave_calendar(spark, root), found.attendance(), start, end)
+
+
 # Employee dimension ------------------------------------------------------------------------
 
 def dim_employee_load(spark: SparkSession, root: str, as_of: dt.date | str = scd2.DEFAULT_LOAD_DATE) -> DataFrame:
@@ -163,6 +201,29 @@ def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.department_headcount_monthly(chain.store(spark, root).dim_employee())
 
 
+# Courses over time -------------------------------------------------------------------------
+
+def course_retention(spark: SparkSession, root: str) -> DataFrame:
+    return courses.course_retention(chain.store(spark, root).attendance())
+
+
+def course_completion(spark: SparkSession, root: str) -> DataFrame:
+    return courses.course_completion(chain.store(spark, root).attendance())
+
+
+def dim_course_history(spark: SparkSession, root: str) -> DataFrame:
+    """Course names as versions with validity dates, stored beside the rejected changes."""
+    folder = scratch_path(spark, "dim-course-history")
+    versions, rejects = courses.course_history(read_source(spark, root, "course_changes"))
+    storage.publish(rejects, f"{folder}/rejects")
+    return storage.publish(versions, f"{folder}/dim_course_history")
+
+
+def renamed_course_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly attendance of each course under all its names."""
+    return courses.renamed_course_attendance(chain.store(spark, root).attendance(), dim_course_history(spark, root))
+
+
 # Star schema -------------------------------------------------------------------------------
 
 def dim_course_load(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +368,24 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.warehouse_refresh(spark, root)
 
 
+def warehouse_refresh_restart(spark: SparkSession, root: str, stop_after: str = "employee_activity") -> DataFrame:
+    """Compare the tables of a refresh that was stopped and started again with those of an undisturbed one."""
+    from rollcall.plans import refresh
+
+    return refresh.compare_restart(spark, root, stop_after)
+
+
+def late_meetings_load(
+    spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1), loaded_at: dt.datetime = dt.datetime(2026, 4, 1)
+) -> DataFrame:
+    """Store the star of the meeting files landed by the cutoff, then add the later ones to it."""
+    folder = scratch_path(spark, "late-meetings")
+    first = landing.CutoffStore(spark, root, f"{folder}/steps", cutoff)
+    landing.store_star(first, folder)
+    late = read_source(spark, root, "meeting_exports").where(F.col("landed_at") > F.lit(cutoff))
+    return landing.add_late_meetings(first, late, folder, loaded_at)
+
+
 def attendance_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.plans import refresh
 
@@ -348,6 +427,13 @@ def seed_facts(spark: SparkSession, root: str, facts_per_employee: int = 50, see
     return generate.seed_facts(spark, employees, employees * facts_per_employee, seed)
 
 
+def seed_employees(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Numbered employees for a test warehouse, by default as many as staff has."""
+    from rollcall.operators import generate
+
+    return generate.seed_employees(spark, read_source(spark, root, "staff").count() if n is None else n)
+
+
 def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.operators import forecast
 

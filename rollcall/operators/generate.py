@@ -75,3 +75,18 @@ def seed_facts(
         "validated",
         F.lit(None).cast("timestamp_ntz").alias("last_update"),
     )
+
+
+def seed_employees(spark: SparkSession, n: int) -> DataFrame:
+    """Employees 1 to n with made-up names and addresses; a larger n adds rows and changes none."""
+    i = F.col("id")
+    pick = lambda *names: F.get(F.array(*[F.lit(v) for v in names]), (i % len(names)).cast("int"))
+    return spark.range(1, n + 1).select(
+        i.alias("employee_id"),
+        F.concat(F.lit("Employee "), F.when(i < 1000, F.lpad(i.cast("string"), 3, "0")).otherwise(i.cast("string"))).alias("full_name"),
+        F.concat(F.lit("employee"), i.cast("string"), F.lit("@example.com")).alias("email"),
+        pick("IT", "HR", "Finance", "Marketing", "Operations").alias("department"),
+        pick("Junior", "Mid", "Senior", "Lead").alias("grade"),
+        F.concat(F.lit("Manager "), (i % 10 + 1).cast("string")).alias("manager"),
+        pick("Engineering", "Data", "QA", "Design", "Support", "Product").alias("discipline"),
+    )

@@ -31,11 +31,11 @@ class IntegrityError(RuntimeError):
     """The star failed its key or foreign-key checks and was not published."""
 
 
-def input_signature(spark: SparkSession, root: str, names: tuple[str, ...] = INPUTS) -> str:
-    """A digest of the path, size and modification time of every file of the landed tables."""
+def input_signature(spark: SparkSession, *folders: str) -> str:
+    """A digest of the path, size and modification time of every file in some folders."""
     digest = hashlib.sha256()
-    for name in names:
-        path = spark._jvm.org.apache.hadoop.fs.Path(source_path(root, name))
+    for name in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
         fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         files = fs.listFiles(path, True) if fs.exists(path) else None
         found = []
@@ -131,7 +131,10 @@ class Store:
         return self.table("dim_date", lambda: warehouse.load_dim_date(self.spark, extra_dates=days))
 
     def dim_course(self) -> DataFrame:
-        return self.table("dim_course", lambda: warehouse.load_dim_course(self.activity()))
+        """The course dimension; courses of the previous store keep their ids."""
+        known = f"{self.previous}/dim_course"
+        existing = self.spark.read.parquet(known) if self.previous and storage.exists(self.spark, known) else None
+        return self.table("dim_course", lambda: warehouse.load_dim_course(self.activity(), existing))
 
     def dim_employee(self) -> DataFrame:
         """The versioned employee dimension; rejected staff and change rows go to dim_employee_rejects."""
@@ -183,7 +186,8 @@ def store(
     store serves the jobs of one application.
     """
     ensure_checkpoint_dir(spark)
-    version = repr((os.path.abspath(root), loaded_at.isoformat(), input_signature(spark, root)))
+    landed = [source_path(root, n) for n in INPUTS]
+    version = repr((os.path.abspath(root), loaded_at.isoformat(), input_signature(spark, *landed)))
     folder = os.path.join(checkpoint_root(spark), "rollcall", name or spark.sparkContext.applicationId,
                           hashlib.sha256(version.encode()).hexdigest()[:16])
     return Store(spark, root, folder, loaded_at)

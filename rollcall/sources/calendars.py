@@ -88,6 +88,7 @@ def parse_events(blocks: DataFrame) -> DataFrame:
         _value_after_first_colon(_last(lines, "SUMMARY")).alias("title"),
         _value_after_first_colon(_last(lines, "CATEGORIES")).alias("categories"),
         _value_after_first_colon(_last(lines, "DESCRIPTION")).alias("description"),
+        _value_after_first_colon(_last(lines, "RRULE:")).alias("recurrence"),
         F.transform(F.filter(lines, lambda l: l.startswith("ATTENDEE;")), _person).alias("attendee_list"),
         F.when(
             F.exists(lines, lambda l: l.startswith("ORGANIZER;")), _person(_last(lines, "ORGANIZER;"))

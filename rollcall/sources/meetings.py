@@ -62,28 +62,31 @@ def export_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
-# Whole hours or minutes; longer numbers are no durations and their lines are rejected.
-_WHOLE = r"^0*([0-9]{1,6})"
+# Whole hours or minutes.
+_WHOLE = r"^([0-9]+)"
+_MOST_MINUTES = 2**31 - 1
+
+
+def _token_minutes(token: Column) -> Column:
+    """Minutes of one 'Nh' or 'Nm' token: 0 for other tokens, NULL for a number that fits no duration."""
+    number = F.regexp_extract(token, _WHOLE, 1).try_cast("long")
+    number = F.when(number <= _MOST_MINUTES, number)
+    return F.when(token.rlike(_WHOLE + "h$"), number * 60).when(token.rlike(_WHOLE + "m$"), number).otherwise(0)
+
+
+def _total_minutes(text: Column) -> Column:
+    return F.aggregate(F.split(F.coalesce(text, F.lit("")), " "), F.lit(0).cast("long"), lambda total, t: total + _token_minutes(t))
 
 
 def duration_minutes(text: Column) -> Column:
     """Sum of space-separated 'Nh' (N hours) and 'Nm' (N minutes) tokens; seconds and others count 0."""
-    tokens = F.split(F.coalesce(text, F.lit("")), " ")
-    total = F.aggregate(
-        tokens,
-        F.lit(0).cast("long"),
-        lambda acc, t: acc
-        + F.when(t.rlike(_WHOLE + "h$"), F.regexp_extract(t, _WHOLE, 1).cast("long") * 60)
-        .when(t.rlike(_WHOLE + "m$"), F.regexp_extract(t, _WHOLE, 1).cast("long"))
-        .otherwise(0),
-    )
-    return F.least(total, F.lit(2**31 - 1)).cast("int")
+    return F.coalesce(_total_minutes(text).try_cast("int"), F.lit(0))
 
 
 def bad_duration(text: Column) -> Column:
-    """True when a token mentions hours or minutes but is not a whole number of up to six digits and that letter."""
+    """True when a token mentions hours or minutes but is not a whole number and that letter, or the sum fits no integer."""
     tokens = F.split(F.coalesce(text, F.lit("")), " ")
-    return F.exists(tokens, lambda t: t.rlike("[hm]") & ~t.rlike(_WHOLE + "[hm]$"))
+    return F.exists(tokens, lambda t: t.rlike("[hm]") & ~t.rlike(_WHOLE + "[hm]$")) | _total_minutes(text).try_cast("int").isNull()
 
 
 def _lines(text: Column) -> Column:
@@ -118,7 +121,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     f = files.select("file_name", "landed_at", _lines(F.col("text")).alias("lines"))
     hdr = F.array_position(F.transform(F.col("lines"), _is_header), True).cast("int")
-    sections = F.transform(F.col("lines"), lambda l: l.substr(1, 12).rlike(_SECTION))
+    sections = F.transform(F.col("lines"), lambda l: l.rlike(_SECTION))
     f = fence(
         f.select(
             "file_name",
@@ -263,7 +266,7 @@ def sessions(files: DataFrame) -> DataFrame:
         "course",
         export_time(field(csv_fields(F.col("start_line")), 2)).alias("meeting_start"),
         export_time(field(csv_fields(F.col("end_line")), 2)).alias("meeting_end"),
-        F.when(stated.rlike(r"^[+-]?[0-9]{1,9}$"), stated.cast("int")).alias("stated_participants"),
+        F.when(stated.rlike(r"^[+-]?[0-9]+$"), stated.try_cast("int")).alias("stated_participants"),
         count(lambda p: ~p["blank"]).alias("participant_lines"),
         count(lambda p: p["has_email"] & ~p["bad_duration"]).alias("loaded_rows"),
         count(lambda p: p["has_email"] & p["bad_duration"]).alias("rejected_rows"),

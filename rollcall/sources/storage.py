@@ -1,15 +1,23 @@
-"""Stored tables: atomic publication, CSV exports and file-system checks.
+"""Stored tables: atomic publication, replacement, CSV exports and file-system checks.
 
-A table is written to a temporary sibling folder and then renamed into place, so
-readers and restarted jobs see either the whole table or none of it. A step never
+A published table is written to a temporary sibling folder and then renamed into place,
+so readers and restarted jobs see either the whole table or none of it. A step never
 overwrites a table that its own plan reads.
+
+A replaceable table keeps its name while its rows change. Its folder holds the data of
+all versions and one small file, `current`, that names the folders of the version in
+force. Replacing the table, or some parts of it, writes new data beside the old and then
+swaps that file in a single rename: readers see the old version or the new one, and a
+stop before the swap leaves the old one. Old data stays until its owner removes it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -62,3 +70,62 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def _version(spark: SparkSession, path: str) -> dict | None:
+    """The schema and the data folders, by part, of the version in force."""
+    fs, p = _fs(spark, f"{path}/current")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(stream.readLine())
+    finally:
+        stream.close()
+
+
+def _put_in_force(spark: SparkSession, path: str, version: dict) -> None:
+    """Swap the file `current` in one rename."""
+    jvm = spark._jvm
+    fs, new = _fs(spark, f"{path}/.current-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(new)
+    stream.writeBytes(json.dumps(version) + "\n")
+    stream.close()
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    _, now = _fs(spark, f"{path}/current")
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(new).toUri(), spark._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(new), fs.makeQualified(now), how
+    )
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a replaceable table has ever been stored at path."""
+    return exists(spark, f"{path}/current")
+
+
+def read_table(spark: SparkSession, path: str, parts: list[str] | None = None) -> DataFrame:
+    """The version in force, or only some of its parts. Later replacements don't touch what was read here."""
+    version = _version(spark, path)
+    schema = StructType.fromJson(version["schema"])
+    folders = [f"{path}/{folder}" for part, folder in version["parts"].items() if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def replace_table(df: DataFrame, path: str, part: Column | None = None, only: list[str] | None = None) -> DataFrame:
+    """Replace the table at path by df; returns it as stored.
+
+    `part` splits the table into named parts. With `only`, just these parts are replaced (one that df
+    has no rows for disappears) and the others keep their data unwritten; df must lie within them.
+    df may read the table itself.
+    """
+    spark = df.sparkSession
+    data = f"data-{uuid.uuid4().hex[:12]}"
+    name = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+    df.withColumn("_part", name).write.partitionBy("_part").parquet(f"{path}/{data}")
+    written = {n.removeprefix("_part="): f"{data}/{n}" for n in list_children(spark, f"{path}/{data}") if n.startswith("_part=")}
+    before = _version(spark, path) if only is not None else None
+    kept = {p: folder for p, folder in (before or {"parts": {}})["parts"].items() if p not in only} if before else {}
+    _put_in_force(spark, path, {"schema": df.schema.jsonValue(), "parts": kept | written})
+    return read_table(spark, path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -18,8 +20,9 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(n, t, True) for n, t in fields])
+def _schema(*fields: tuple) -> StructType:
+    """Nullable fields from (name, type) or (name, type, default); a default is SQL and may use `loaded_at`."""
+    return StructType([StructField(n, t, True, {"default": d[0]} if d else None) for n, t, *d in fields])
 
 
 S, L, I, D, T, B, F64 = StringType(), LongType(), IntegerType(), DateType(), TimestampNTZType(), BooleanType(), DoubleType()
@@ -36,19 +39,22 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "meeting_exports": _schema(("file_name", S), ("landed_at", T), ("text", S)),
     "calendar_feeds": _schema(("feed_name", S), ("fetched_at", T), ("text", S)),
     "timesheets": _schema(
-        ("timesheet_id", L), ("source_employee_id", L), ("date_day", D), ("duration_hours", I), ("location_work", S)
+        ("timesheet_id", L), ("source_employee_id", L), ("date_day", D), ("duration_hours", I),
+        ("location_work", S, "'remote'"),
     ),
     "absences": _schema(("absence_id", L), ("source_employee_id", L), ("date_day", D), ("reason", S)),
+    "course_changes": _schema(("change_id", L), ("as_of", D), ("source_course_id", L), ("course_name", S)),
 }
 
 # Tables the jobs produce.
 ATTENDANCE = _schema(
     ("full_name", S), ("email", S), ("date_day", D), ("start_time", T), ("end_time", T), ("duration_minutes", I),
-    ("source_dataset", S), ("course", S), ("load_timestamp", T),
+    ("source_dataset", S), ("course", S), ("load_timestamp", T, "loaded_at"),
 )
 ACTIVITY = _schema(
     ("employee_name", S), ("activity_date", D), ("activity_type", S), ("course", S), ("absent_hours", F64),
-    ("present_hours", F64), ("source", S), ("validated", B), ("discipline", S), ("manager", S), ("last_update", T),
+    ("present_hours", F64), ("source", S), ("validated", B, "false"), ("discipline", S), ("manager", S),
+    ("last_update", T, "loaded_at"),
 )
 DIM_EMPLOYEE = _schema(
     ("employee_id", L), ("full_name", S), ("email", S), ("department", S), ("grade", S), ("manager", S),
@@ -77,3 +83,14 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_source(spark, root, n) for n in names]
+
+
+def apply_defaults(df: DataFrame, schema: StructType, loaded_at: dt.datetime) -> DataFrame:
+    """df with the columns of schema, in order and of its types.
+
+    A column that df lacks is filled with the schema's default, or NULL without one; a NULL that df has stays.
+    """
+    now = df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz")) if "loaded_at" not in df.columns else df
+    given = set(df.columns)
+    value = {f.name: F.col(f.name) if f.name in given else F.expr(f.metadata.get("default", "NULL")) for f in schema}
+    return now.select(*[value[f.name].cast(f.dataType).alias(f.name) for f in schema])

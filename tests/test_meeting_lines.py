@@ -15,7 +15,8 @@ def test_fields_keep_their_places(spark):
 
 
 def test_huge_durations_are_rejected_not_fatal(spark):
-    rows = [("1h 59m 6s", 119, False), ("99999999999m", 0, True), ("9" * 40 + "h", 0, True), ("007m", 7, False), (None, 0, False), ("1.5h", 0, True)]
+    rows = [("1h 59m 6s", 119, False), ("99999999999m", 0, True), ("9" * 40 + "h", 0, True), ("007m", 7, False), (None, 0, False), ("1.5h", 0, True),
+            ("1000000m", 1000000, False), ("40000000h", 0, True)]
     got = spark.createDataFrame([(t,) for t, *_ in rows], "t string").select(duration_minutes(F.col("t")).alias("m"), bad_duration(F.col("t")).alias("bad")).collect()
     assert [(r["m"], r["bad"]) for r in got] == [(m, bad) for _, m, bad in rows]
 
