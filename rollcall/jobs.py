@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date
-from rollcall.operators import absence, activity, courses, identity, leave, quality, scd2, warehouse
+from rollcall.operators import absence, activity, courses, identity, leave, organisation, overlaps, quality, scd2, warehouse
 from rollcall.plans import chain, landing, reports, source_reports
 from rollcall.session import scratch_path
 from rollcall.sources import meetings, storage
@@ -201,6 +201,16 @@ def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.department_headcount_monthly(chain.store(spark, root).dim_employee())
 
 
+def organisation_absences(spark: SparkSession, root: str) -> DataFrame:
+    """Absence days per month in each manager's whole organisation."""
+    return organisation.organisation_absences(read_source(spark, root, "staff"), read_source(spark, root, "absences"))
+
+
+def meeting_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Time each participant spent in meetings per day, overlaps counted once."""
+    return overlaps.meeting_overlaps(chain.store(spark, root).attendance())
+
+
 # Courses over time -------------------------------------------------------------------------
 
 def course_retention(spark: SparkSession, root: str) -> DataFrame:
