@@ -25,13 +25,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.llm.bit_maps import marked, share
 from rollcall.llm.text_arrays import buffer_of, folded, mix, prefix_hashes, ragged, span_hashes
 from rollcall.session import cut_lineage
 
 LONGEST = 4
 BLOCK_BYTES = 2 << 20
 SAMPLE = 1 / 8
-MOST_BITS = 1 << 31  # of a bit map: 256 MB
 BREAKS, GAPS = np.zeros(256, bool), np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 GAPS[[*b".,;:!?\t ", *range(10, 14)]] = True
@@ -61,8 +61,7 @@ class Words:
 
     def within(self, bits: np.ndarray) -> list[np.ndarray]:
         """Which phrases of each length are in a bit map."""
-        mask = np.uint64(8 * len(bits) - 1)
-        return [(bits[(h & mask) >> np.uint64(3)] >> (h & np.uint64(7)).astype(np.uint8)) & 1 == 1 for h in self.hashes]
+        return [marked(bits, h) for h in self.hashes]
 
     def wanted(self, maps: list[np.ndarray]) -> list[np.ndarray]:
         """Phrases to count in the pass that knows these bit maps: none yet, those proposed, or also those found frequent."""
@@ -164,31 +163,18 @@ def spelled_counts(docs: DataFrame, frequent: Broadcast, size: int) -> DataFrame
     return out.groupBy("grp", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def bit_map(hashes: DataFrame) -> np.ndarray:
-    """A bit for each hash, about 16 bits of room for each and MOST_BITS in all at most."""
-    size = min(MOST_BITS, 1 << max(18, (16 * hashes.count()).bit_length()))
-    bit = F.col("phrase").bitwiseAND(F.lit(size - 1)) + 1
-    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros(size // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        at = (row["part"] - 1) * 4096
-        out[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def frequent_phrases(docs: DataFrame, group: str, text: str, least: int, sample: float = SAMPLE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(grp, phrase, words, n) for all phrases of one to four words found `least` times, and words 0 for the number of words."""
     docs = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"), F.coalesce(text, F.lit("")).alias("text"))
-    share = docs.sparkSession.sparkContext.broadcast
     proposed = hashed_counts(docs.sample(sample, seed=1), [], block_bytes).where(F.col("n") >= max(2, int(least * sample / 2)))
     proposed = cut_lineage(proposed, "proposed-phrases")
-    first = share(bit_map(proposed))
+    first = share(proposed, "phrase")
     frequent = cut_lineage(hashed_counts(docs, [first], block_bytes).where(F.col("n") >= least), "frequent-phrases")
-    second = share(bit_map(frequent))
+    second = share(frequent, "phrase")
     if not frequent.where(F.col("words") < LONGEST).join(proposed, ["phrase", "words"], "left_anti").isEmpty():
         missed = cut_lineage(hashed_counts(docs, [first, second], block_bytes).where(F.col("n") >= least), "missed-phrases")
         second.destroy()
-        second = share(bit_map(frequent.unionByName(missed)))
+        second = share(frequent.unionByName(missed), "phrase")
     out = cut_lineage(spelled_counts(docs, second, block_bytes).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
     first.destroy()
     second.destroy()

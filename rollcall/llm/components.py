@@ -28,10 +28,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
-        roots = links.select(F.col("b").alias("root")).distinct()
-        chained = links.join(roots, F.col("a") == F.col("root"), "left_semi").limit(1).count()
-        doubled = links.groupBy("a").count().where("count > 1").limit(1).count()
-        if not chained and not doubled:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up + down > 1 and up > 0").isEmpty():  # every node hangs on one root, and no root on a node
             break
         links = cut_lineage(star(star(links, True), False), "links")
     own = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

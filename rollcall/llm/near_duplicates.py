@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.bit_maps import is_marked, only_marked, share
 from rollcall.llm.components import components
 from rollcall.llm.text_arrays import buffer_of, folded, mix, prefix_hashes, ragged, slices, span_hashes, word_bounds
 from rollcall.session import cut_lineage
@@ -69,7 +70,7 @@ def signatures(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
             np.maximum(most, hashed.max(0), out=most)
         kept[i, :half], kept[i, half:] = least, most
         start = end
-    bands = np.zeros((len(counts), BANDS), np.uint64)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(counts), 1))  # so that no two bands share a value
     for row in range(ROWS):
         bands = mix(bands + kept[:, row::ROWS])
     two = (kept * np.uint32(0x9E3779B1)) >> np.uint32(30)
@@ -124,12 +125,27 @@ def may_be_similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts (node, body) are similar enough."""
+    """The pairs (a, b) whose texts (node, body) are similar enough. Texts of no pair aren't shuffled."""
+    nodes = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("node"))
+    texts = texts.where(is_marked(share(nodes, "node"), F.xxhash64("node")))
     of_a = texts.select(F.col("node").alias("a"), F.col("body").alias("text_a"))
     of_b = texts.select(F.col("node").alias("b"), F.col("body").alias("text_b"))
     return pairs.join(of_a, "a").join(of_b, "b").where(similar(percent)("text_a", "text_b")).select("a", "b")
 
 
+def merged(groups: DataFrame | None, new: DataFrame) -> DataFrame:
+    """(node, component) after new links (a, b) between nodes; only components that these touch are worked on."""
+    if groups is None:
+        return cut_lineage(components(new), "components")
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), "component")
+        new = new.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    step = cut_lineage(components(new), "components")
+    moved = groups.join(step.select(F.col("node").alias("component"), F.col("component").alias("to")), "component", "left")
+    moved = moved.select("node", F.coalesce("to", "component").alias("component"))
+    return cut_lineage(moved.unionByName(step.join(groups, "node", "left_anti")), "components")
+
+
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """Per row of docs: (doc, n_shingles, component), the component named by its smallest id."""
     sketched = docs.select(F.col(doc).alias("doc"), F.arrow_udf(sketch, SKETCH)(text).alias("s")).select("doc", "s.*")
@@ -138,36 +154,36 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
     classes = cut_lineage(
         sketched.where("n_shingles > 0 and doc is not null").groupBy(*set_key)
         .agg(F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.count("*").alias("copies")), "classes")
-    member = classes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = member.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
-    member = cut_lineage(member.join(shared, ["band", "value"]), "bands")
-    signed = classes.select("node", F.struct("n_shingles", "bits", "bands").alias("of"))
-    signed = cut_lineage(signed.join(member.select("node").distinct(), "node", "left_semi"), "signatures")
-    of_a, of_b = (signed.select(F.col("node").alias(c), F.col("of").alias(f"of_{c}")) for c in ("a", "b"))
-    texts = docs.select(F.col(doc).alias("node"), F.col(text).alias("body"))
-    texts = cut_lineage(texts.join(member.select("node").distinct(), "node", "left_semi"), "candidates")
-
-    found = tested = joined = None
+    shared = classes.select(F.explode("bands").alias("value")).groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    shared = share(cut_lineage(shared, "shared-bands"), "value")
+    member = cut_lineage(classes.select("node", F.explode(only_marked(shared, F.col("bands"))).alias("value")), "bands")
+    nodes = share(member.select(F.xxhash64("node").alias("node")).distinct(), "node")
+    signed = classes.where(is_marked(nodes, F.xxhash64("node"))).select("node", F.struct("n_shingles", "bits", "bands").alias("of"))
+    of_a, of_b = (signed.select(F.col("node").alias(c), F.struct("of.n_shingles", "of.bits").alias(f"of_{c}")) for c in ("a", "b"))
+    texts = docs.select(F.col(doc).alias("node"), F.col(text).alias("body")).where("node is not null")
+    texts = cut_lineage(texts.where(is_marked(nodes, F.xxhash64("node"))), "candidates")
+
+    tested = joined = None
     labelled = member.withColumn("label", F.col("node"))
     for turn in range(HUB_ROUNDS + 1):
         hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label")).alias("hub")
-        bucket = labelled.groupBy("band", "value", "label").agg(F.count("*").alias("n"), hub)
-        bucket = bucket.groupBy("band", "value").agg(
+        bucket = labelled.groupBy("value", "label").agg(F.count("*").alias("n"), hub)
+        bucket = bucket.groupBy("value").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("labels"), F.min("hub").alias("hub"))
         bucket = cut_lineage(bucket.where("labels > 1"), "hubs")
         size = bucket.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not size[0]:
             break
         rest = turn == HUB_ROUNDS or (turn and size[1] <= 4 * size[0])  # the pairs left over are compared one by one
-        labelled = cut_lineage(labelled.join(bucket.select("band", "value", "hub"), ["band", "value"]), "open")
-        member = labelled.select("band", "value", "node")
+        labelled = cut_lineage(labelled.join(bucket.select("value", "hub"), "value"), "open")
+        member = labelled.select("value", "node")
         if rest:
             members = labelled.join(signed, "node")
             x, y = members.alias("x"), members.alias("y")
             same = F.zip_with("x.of.bands", "y.of.bands", lambda p, q: p == q)
-            pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.label") < F.col("y.label"))
-                           & may_be_similar(F.col("x.of"), F.col("y.of"), percent)
-                           & (F.array_position(same, True) == F.col("x.band") + 1))  # in the first band that they share
+            first = F.get("x.of.bands", F.array_position(same, True).cast("int") - 1)  # pairs meet in the first band that they share
+            pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") < F.col("y.label"))
+                           & may_be_similar(F.col("x.of"), F.col("y.of"), percent) & (first == F.col("x.value")))
             pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         else:
             pairs = labelled.where(F.col("hub.label") != F.col("label")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
@@ -176,9 +192,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        new = cut_lineage(links(pairs, texts, percent), "similar")
-        found = new if found is None else found.unionByName(new)
-        joined = cut_lineage(components(found), "components")
+        joined = merged(joined, cut_lineage(links(pairs, texts, percent), "similar"))
         labelled = member.join(joined, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
         if rest:
             break
