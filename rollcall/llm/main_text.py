@@ -7,15 +7,16 @@ host, as the frame of a template does. The elements of all valid classes nest in
 the text that changes from page to page. The main slots are those inside the smallest element that still
 has most of the host's changing text: going inwards stops where hardly any text would be left out. An
 <article> or <main> that holds more than half of it is taken at once. Text in a valid class is the
-template's own and goes, inside the article as well.
+template's own and goes, except inside an <article> or <main>: a sentence that most articles share is theirs.
 
 Menus, forms, adverts and the like are set aside by tag and class names, but never an element around
 the article. Pages without the main element, and hosts with too few pages for a template, give the text
 of their articles if that is the larger part, or else all text that isn't set aside.
 
-Vectors are compared by sums of hashed page ids, which add up before the shuffle, so a host with very
+Vectors are compared by sums of hashed pages, which add up before the shuffle, so a host with very
 many pages is no burden. Null and empty pages have an empty text; pages without a host share one.
-Repeated pages count as pages. Broken markup and character references are read as browsers do.
+Copies of a page count once for the template, so they can't turn an article into one. Quotes in tags count
+only around whole values, open elements end with their page, and character references are decoded.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ MIN_PAGES, SHARE = 5, 0.6  # a template shows on so many pages, and on this shar
 INWARDS = 0.9  # an inner element is the main one if it leaves out more than the rest of its outer element's text
 PIECES = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|iframe|svg)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -156,7 +157,7 @@ def changing(page: str, template: set[int]) -> tuple[dict[int, Element], list[tu
     elements, texts = parsed(page)
     seen = Counter(e.token for e in elements)
     frame = {e.token: e for e in elements if e.token in template and seen[e.token] == 1}
-    return frame, [(said, e) for said, e in texts if not e.hidden and number(said, True) not in template]
+    return frame, [(said, e) for said, e in texts if not e.hidden and (e.article or number(said, True) not in template)]
 
 
 SLOTS = "array<struct<token:bigint,size:bigint,article:boolean>>"
@@ -194,11 +195,12 @@ def slot_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterat
         yield pa.array(out, pa.string())
 
 
-def host_templates(pages: DataFrame, key: str, host: str, html: str) -> DataFrame:
-    """(host, template): the tokens in the valid equivalence classes of each host."""
-    tokens = pages.select(F.col(host).alias("host"), F.xxhash64(key).alias("page"), F.explode(F.arrow_udf(page_tokens, "array<bigint>")(html)).alias("token"))
+def host_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
+    """(host, template): the tokens in the valid equivalence classes of each host. Pages are told apart by their html."""
+    page = F.xxhash64(html).alias("page")
+    tokens = pages.select(F.col(host).alias("host"), page, F.explode(F.arrow_udf(page_tokens, "array<bigint>")(html)).alias("token")).distinct()
     vectors = tokens.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"))
-    sizes = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("all"))
+    sizes = pages.groupBy(F.col(host).alias("host")).agg(F.countDistinct(page).alias("all"))
     usual = vectors.where(F.col("pages") >= MIN_PAGES).join(sizes, "host").where(F.col("pages") >= SHARE * F.col("all"))
     classes = usual.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens")).where("size(tokens) > 1 or tokens[0] % 2 != 0")
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
@@ -216,10 +218,10 @@ def main_elements(pages: DataFrame, host: str, html: str, template: str) -> Data
     return nested.select("host", F.coalesce(F.element_at(F.when(F.size(articles) > 0, articles), -1), inmost)["token"].alias("main"))
 
 
-def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
+def extract(pages: DataFrame, url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
     """Add the main text of every page."""
     hosted = pages.withColumn("_host", F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)))
-    templates = cut_lineage(host_templates(hosted, key, "_host", html).select(F.col("host").alias("_of"), F.col("template").alias("_template")), "templates")
+    templates = cut_lineage(host_templates(hosted, "_host", html).select(F.col("host").alias("_of"), F.col("template").alias("_template")), "templates")
     same = F.col("_host") == F.col("_of")
     mains = main_elements(hosted.join(templates, same), "_host", html, "_template")
     templates = cut_lineage(templates.join(mains, F.col("_of") == F.col("host"), "left").select("_of", "_template", F.col("main").alias("_main")), "main-slots")
