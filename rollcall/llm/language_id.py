@@ -157,6 +157,8 @@ def fit(texts: dict[str, list[str]]) -> Model:
         model.scores.append(scores)
         model.backoff_keys.append(contexts)
         model.backoff.append(backoff)
+    for tables in (model.scores, model.backoff):  # half the memory in each task; sums are taken in full precision
+        tables[:] = [t.astype(np.float32) for t in tables]
     return model
 
 
