@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.bit_maps import is_marked, only_marked, share
 from rollcall.llm.components import components
-from rollcall.llm.text_arrays import buffer_of, folded, mix, prefix_hashes, ragged, slices, span_hashes, word_bounds
+from rollcall.llm.text_arrays import SLICE_BYTES, buffer_of, folded, mix, prefix_hashes, ragged, slices, span_hashes, word_bounds
 from rollcall.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -104,13 +105,18 @@ def similar(percent: int):
     def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []
-            for at in range(0, len(left), 1000):
-                (own, n), (other, m) = shingle_sets(left[at:at + 1000]), shingle_sets(right[at:at + 1000])
+            sizes = [pc.fill_null(pc.binary_length(side), 0).to_numpy(zero_copy_only=False).astype(np.int64) for side in (left, right)]
+            ends, at = np.cumsum(sizes[0] + sizes[1]), 0
+            while at < len(left):  # about SLICE_BYTES of text at once, or one pair
+                start, before = at, ends[at - 1] if at else 0
+                at = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+                (own, n), (other, m) = shingle_sets(left[start:at]), shingle_sets(right[start:at])
                 pair = np.repeat(np.arange(len(n)), n)  # a value counts as shared only inside its own pair
                 shared = np.isin(mix(own + mix(pair.astype(np.uint64))), mix(other + mix(np.repeat(np.arange(len(m)), m).astype(np.uint64))))
                 both = np.bincount(pair[shared], minlength=len(n))
                 out.append(100 * both >= percent * (n + m - both))
             yield pa.array(np.concatenate([*out, np.zeros(0, bool)]))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(linked, "boolean")
 
