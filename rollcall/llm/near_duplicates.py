@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.bit_maps import is_marked, only_marked, share
 from rollcall.llm.components import components
-from rollcall.llm.text_arrays import SLICE_BYTES, buffer_of, folded, mix, prefix_hashes, ragged, slices, span_hashes, word_bounds
+from rollcall.llm.text_arrays import buffer_of, folded, mix, prefix_hashes, ragged, slices, span_hashes, word_bounds
 from rollcall.session import cut_lineage
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 8  # a pair of similarity 0.85 agrees on no band 4 times in 100,000, one of 0.9 once in 70 million
 HUB_ROUNDS = 4
+PAIR_BYTES, SET_VALUES = 1 << 22, 1 << 16  # texts and set values of pairs compared at once inside a task
 UNLIKE = 52  # of 256 two-bit signature values; a pair of similarity 0.85 differs in more once in 300,000 times
 SKETCH = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,bands:array<bigint>,bits:array<bigint>>"
 
@@ -99,23 +100,45 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             done = []
 
 
+def sets_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_sets` of many texts, worked out slice by slice."""
+    found = [shingle_sets(piece) for piece, _ in slices(iter([texts]))]
+    return np.concatenate([values for values, _ in found]), np.concatenate([counts for _, counts in found])
+
+
+def shared_counts(values: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values the sets left[i] and right[i] share, for each pair i."""
+    starts, shared = np.cumsum(counts) - counts, np.zeros(len(left), np.int64)
+    ends, at = np.cumsum(counts[left] + counts[right]), 0
+    while at < len(left):  # about SET_VALUES at once, or one pair
+        start, before = at, ends[at - 1] if at else 0
+        at = max(start + 1, int(np.searchsorted(ends, before + SET_VALUES, "right")))
+        pair = mix(np.arange(1, at - start + 1, dtype=np.uint64))  # a value counts as shared only inside its own pair
+        both = []
+        for side in (left[start:at], right[start:at]):
+            both.append(mix(values[ragged(starts[side], counts[side])] + np.repeat(pair, counts[side])))
+        found = np.isin(both[0], both[1], assume_unique=True)
+        shared[start:at] = np.bincount(np.repeat(np.arange(at - start), counts[left[start:at]])[found], minlength=at - start)
+    return shared
+
+
 def similar(percent: int):
     """A function that tells whether the full sets of two texts reach a similarity, in percent."""
 
     def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            out = []
-            sizes = [pc.fill_null(pc.binary_length(side), 0).to_numpy(zero_copy_only=False).astype(np.int64) for side in (left, right)]
-            ends, at = np.cumsum(sizes[0] + sizes[1]), 0
-            while at < len(left):  # about SLICE_BYTES of text at once, or one pair
+        for sides in batches:
+            out = [np.zeros(0, bool)]
+            sizes = sum(pc.fill_null(pc.binary_length(side), 0).to_numpy(zero_copy_only=False).astype(np.int64) for side in sides)
+            ends, at = np.cumsum(sizes), 0
+            while at < len(sizes):  # about PAIR_BYTES of text at once, or one pair; a text of many pairs is read once
                 start, before = at, ends[at - 1] if at else 0
-                at = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-                (own, n), (other, m) = shingle_sets(left[start:at]), shingle_sets(right[start:at])
-                pair = np.repeat(np.arange(len(n)), n)  # a value counts as shared only inside its own pair
-                shared = np.isin(mix(own + mix(pair.astype(np.uint64))), mix(other + mix(np.repeat(np.arange(len(m)), m).astype(np.uint64))))
-                both = np.bincount(pair[shared], minlength=len(n))
-                out.append(100 * both >= percent * (n + m - both))
-            yield pa.array(np.concatenate([*out, np.zeros(0, bool)]))
+                at = max(start + 1, int(np.searchsorted(ends, before + PAIR_BYTES, "right")))
+                texts = pa.concat_arrays([side[start:at].fill_null("") for side in sides]).dictionary_encode()
+                values, counts = sets_of(texts.dictionary)
+                left, right = np.split(texts.indices.to_numpy(), 2)
+                both = shared_counts(values, counts, left, right)
+                out.append(100 * both >= percent * (counts[left] + counts[right] - both))
+            yield pa.array(np.concatenate(out))
             pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(linked, "boolean")
@@ -161,15 +184,17 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
         sketched.where("n_shingles > 0 and doc is not null").groupBy(*set_key)
         .agg(F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.count("*").alias("copies")), "classes")
     shared = classes.select(F.explode("bands").alias("value")).groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    shared = share(cut_lineage(shared, "shared-bands"), "value")
-    member = cut_lineage(classes.select("node", F.explode(only_marked(shared, F.col("bands"))).alias("value")), "bands")
+    shared = cut_lineage(shared, "shared-bands")
+    member = classes.select("node", F.explode(only_marked(share(shared, "value"), F.col("bands"))).alias("value"))
+    member = cut_lineage(member.join(shared, "value", "left_semi"), "bands")  # the bit map lets some others pass
     nodes = share(member.select(F.xxhash64("node").alias("node")).distinct(), "node")
-    signed = classes.where(is_marked(nodes, F.xxhash64("node"))).select("node", F.struct("n_shingles", "bits", "bands").alias("of"))
-    of_a, of_b = (signed.select(F.col("node").alias(c), F.struct("of.n_shingles", "of.bits").alias(f"of_{c}")) for c in ("a", "b"))
+    signed = classes.where(is_marked(nodes, F.xxhash64("node"))).select("node", F.struct("n_shingles", "bits").alias("of"))
+    of_a, of_b = (signed.select(F.col("node").alias(c), F.col("of").alias(f"of_{c}")) for c in ("a", "b"))
     texts = docs.select(F.col(doc).alias("node"), F.col(text).alias("body")).where("node is not null")
     texts = cut_lineage(texts.where(is_marked(nodes, F.xxhash64("node"))), "candidates")
 
     tested = joined = None
+    before = 0  # pairs open before the last round
     labelled = member.withColumn("label", F.col("node"))
     for turn in range(HUB_ROUNDS + 1):
         hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label")).alias("hub")
@@ -180,17 +205,17 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
         size = bucket.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not size[0]:
             break
-        rest = turn == HUB_ROUNDS or (turn and size[1] <= 4 * size[0])  # the pairs left over are compared one by one
+        # The pairs left over are compared one by one once they are few or a round with hubs no longer halves them.
+        rest = turn == HUB_ROUNDS or (turn and (size[1] <= 4 * size[0] or 2 * size[1] > before))
+        before = size[1]
         labelled = cut_lineage(labelled.join(bucket.select("value", "hub"), "value"), "open")
         member = labelled.select("value", "node")
         if rest:
             members = labelled.join(signed, "node")
             x, y = members.alias("x"), members.alias("y")
-            same = F.zip_with("x.of.bands", "y.of.bands", lambda p, q: p == q)
-            first = F.get("x.of.bands", F.array_position(same, True).cast("int") - 1)  # pairs meet in the first band that they share
             pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") < F.col("y.label"))
-                           & may_be_similar(F.col("x.of"), F.col("y.of"), percent) & (first == F.col("x.value")))
-            pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+                           & may_be_similar(F.col("x.of"), F.col("y.of"), percent))
+            pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
         else:
             pairs = labelled.where(F.col("hub.label") != F.col("label")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
             pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
