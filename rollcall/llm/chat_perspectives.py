@@ -8,6 +8,9 @@ A long conversation comes in parts of consecutive turn numbers, so no row or tas
 one; joined in order, the parts give the whole dialogue. Turns go by number (null first), ties by
 speaker and text; repeated turns stay. A null speaker is the participant `unknown`, a null text is
 empty. A conversation with system turns alone has no participant and thus no view.
+
+Only the renderer opens and closes messages. A mark inside a text or name gets a space (`< |im_end|>`), and
+white space inside a name becomes `_`, so nobody can write a turn for someone else. `messages` keep both as they were.
 """
 
 from __future__ import annotations
@@ -19,9 +22,14 @@ TURNS_PER_PART = 512
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def plain(text: Column) -> Column:
+    """The text with its message marks broken, so that they are read as text."""
+    return F.regexp_replace(text, r"<(?=\|im_(start|end)\|>)", "< ")
+
+
 def header(role: Column, name: Column) -> Column:
     """Opening line of a message; named speakers carry their name."""
-    return F.concat(F.lit(OPEN), role, F.when(name.isNull(), F.lit("")).otherwise(F.concat(F.lit(" name="), name)), F.lit("\n"))
+    return F.concat(F.lit(OPEN), role, F.when(name.isNull(), F.lit("")).otherwise(F.concat(F.lit(" name="), plain(F.regexp_replace(name, r"\s+", "_")))), F.lit("\n"))
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -47,13 +55,13 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     def step(state: Column, m: Column) -> Column:
         start = state["at"] + F.length(header(m["role"], m["name"]))
-        end = start + F.length(m["content"]) + len(CLOSE)
+        end = start + F.length(plain(m["content"])) + len(CLOSE)
         span = F.struct(start.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(m["train"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     views = views.withColumn("messages", F.transform("said", message))
-    rendered = F.transform("messages", lambda m: F.concat(header(m["role"], m["name"]), m["content"], F.lit(CLOSE)))
+    rendered = F.transform("messages", lambda m: F.concat(header(m["role"], m["name"]), plain(m["content"]), F.lit(CLOSE)))
     return views.select(
         F.col("_conv").alias(conversation), "part", "participant", "messages",
         F.array_join(rendered, "").alias("rendered"),
