@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.bit_maps import is_marked, only_marked, share
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 8  # a pair of similarity 0.85 agrees on no band 4 times in 100,000, one of 0.9 once in 70 million
 HUB_ROUNDS = 4
 PAIR_BYTES, SET_VALUES = 1 << 22, 1 << 16  # texts and set values of pairs compared at once inside a task
-UNLIKE = 52  # of 256 two-bit signature values; a pair of similarity 0.85 differs in more once in 300,000 times
+PARITIES = 8  # 64-bit words of parity bits for each set
 SKETCH = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,bands:array<bigint>,bits:array<bigint>>"
 
 
@@ -56,8 +56,17 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.array([len(s) for s in sets], np.int64)
 
 
-def signatures(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes of each non-empty set, and two bits of each signature value in two planes: one row per set."""
+def parities(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Bits that tell how many values of a set fall on them, odd or even: one row per set.
+
+    A value found in only one of two sets changes one bit, so sets differ in at least as many values as bits.
+    """
+    bit, word = np.uint64(1) << (values & np.uint64(63)), (values >> np.uint64(6)) % np.uint64(PARITIES)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), starts) for k in range(PARITIES)], 1).view(np.int64)
+
+
+def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Band hashes of each non-empty set: one row per set."""
     half = BANDS * ROWS // 2
     seeds = mix(np.arange(1, half + 1, dtype=np.uint64))
     flips, factors = (seeds >> np.uint64(32)).astype(np.uint32), seeds.astype(np.uint32) | np.uint32(1)
@@ -75,8 +84,7 @@ def signatures(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(counts), 1))  # so that no two bands share a value
     for row in range(ROWS):
         bands = mix(bands + kept[:, row::ROWS])
-    two = (kept * np.uint32(0x9E3779B1)) >> np.uint32(30)
-    return bands, np.hstack([np.packbits(two & 1, axis=1), np.packbits(two >> 1, axis=1)]).view(np.int64)
+    return bands
 
 
 def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,9 +98,9 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if some.any():
             at = (np.cumsum(counts) - counts)[some]
             digests[0, some], digests[1, some] = np.add.reduceat(values, at), np.add.reduceat(mix(values), at)
-            bands, bits = signatures(values, counts[some])
+            bands, bits = signatures(values, counts[some]), parities(values, at)
         parts = [pa.array(x) for x in (counts, digests[0].view(np.int64), digests[1].view(np.int64))]
-        for width, flat in ((BANDS, bands.ravel().view(np.int64)), (BANDS * ROWS // 32, bits.ravel())):
+        for width, flat in ((BANDS, bands.ravel().view(np.int64)), (PARITIES, bits.ravel())):
             parts.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(some * width)].astype(np.int32), flat))
         done.append(pa.StructArray.from_arrays(parts, ["n_shingles", "set_a", "set_b", "bands", "bits"]).cast(kind))
         if last:
@@ -145,12 +153,45 @@ def similar(percent: int):
 
 
 def may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether sizes and signature bits leave room for a link; true for all but a vanishing part of the links."""
+    """Whether sizes and parity bits leave room for a link; true for every link."""
+    size = a["n_shingles"] + b["n_shingles"]
     fits = 100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])
-    plane = BANDS * ROWS // 64
-    differ = [F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k]).bitwiseOR(a["bits"][k + plane].bitwiseXOR(b["bits"][k + plane])))
-              for k in range(plane)]
-    return fits & (sum(differ[1:], differ[0]) <= UNLIKE)
+    differ = [F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(PARITIES)]
+    return fits & ((100 + percent) * sum(differ[1:], differ[0]) <= (100 - percent) * size)
+
+
+def each_set(texts: Column) -> Column:
+    """The shingle hashes of each text."""
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(column: pa.Array) -> pa.Array:
+        values, counts = sets_of(column.fill_null(""))
+        return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), values.view(np.int64))
+
+    return hashes(texts)
+
+
+def prefix_pairs(labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes (node, label, of) with different labels that may be similar enough; no link is left out.
+
+    All sets list their values in one order, rare ones first. The first value that two similar sets share
+    then stands near the front of both, so only the front of each list is compared. Copies with many
+    words of their own, which are alike but not enough, share no value there.
+    """
+    sets = labels.join(texts, "node").select("node", "label", "of", each_set(F.col("body")).alias("values"))
+    sets = sets.withColumns({"set": F.xxhash64("values"), "n": F.size("values").cast("long")}).dropDuplicates(["node", "of", "set"])
+    values = cut_lineage(sets.select("node", "label", "of", "set", "n", F.explode("values").alias("value")), "open-sets")
+    found = values.groupBy("value").agg(F.count("*").alias("found"))
+    place = F.row_number().over(Window.partitionBy("node", "of", "set").orderBy("found", "value"))
+    front = values.join(found, "value").withColumn("left", F.col("n") - place + 1)  # values from here on
+    front = front.where((F.col("found") > 1) & (100 * F.col("left") >= percent * F.col("n"))).select("node", "label", "of", "n", "value", "left")
+    front = cut_lineage(front, "fronts")
+    x = front.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("x")  # the smaller set of a pair
+    y = front.alias("y")
+    met = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") != F.col("y.label"))
+                 & (F.struct("x.n", "x.node") < F.struct("y.n", "y.node")) & may_be_similar(F.col("x.of"), F.col("y.of"), percent)
+                 & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))))
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -211,13 +252,10 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", pe
         labelled = cut_lineage(labelled.join(bucket.select("value", "hub"), "value"), "open")
         member = labelled.select("value", "node")
         if rest:
-            members = labelled.join(signed, "node")
-            x, y = members.alias("x"), members.alias("y")
-            pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") < F.col("y.label"))
-                           & may_be_similar(F.col("x.of"), F.col("y.of"), percent))
-            pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+            pairs = prefix_pairs(labelled.select("node", "label").distinct().join(signed, "node"), texts, percent)
         else:
-            pairs = labelled.where(F.col("hub.label") != F.col("label")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+            pairs = labelled.where(F.col("hub.label") != F.col("label")).select(
+                F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
             pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
