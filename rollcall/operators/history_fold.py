@@ -1,233 +1,54 @@
 """The type-2 fold: change rows applied to each key's current version in change_id order.
 
-The rule is sequential per key (whether a row is backdated depends on which earlier
-rows opened versions), but its state is small: the current version is the first load
-or the version some row opened, and all accepted rows of one key and date agree, so a
-state is one of the key's batch dates. That makes the fold splittable:
-
-1. Rows are cut into ranges of change ids. For every (key, range) and every possible
-   incoming state, the range's outgoing state is computed (work: range width times the
-   key's number of batch dates).
-2. Per key, the ranges are chained in order to find each range's true incoming state
-   (one small row per range).
-3. Each range is replayed from that state, emitting opened and closed versions and
-   backdated rows.
-
-Nearly every key has all its rows in one range; a key with very many rows is spread
-over many ranges and therefore many tasks. Every step streams over sorted partitions
-with mapInPandas, so no group is collected whole.
+Whether a row is backdated depends on which earlier rows opened versions, so the rule is sequential
+per key. A key has at most one row a day by then, so its rows fit an array that the calendar bounds,
+however many changes arrived; one aggregate expression folds it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-
-from rollcall.session import cut_lineage
-
-# Width of one range of change ids.
-CHUNK_IDS = 1 << 18
-
-# Kinds of version a fold state can point at; _SAME marks "state unchanged by the range".
-_NONE, _INIT, _ROW, _SAME = 0, 1, 2, -1
-
-_COLS = ["key", "chunk", "kind", "seq", "as_of", "cmp", "employee_id", "st"]
-
-
-def _schema(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(n, t) for n, t in fields])
-
-
-S, L, D = StringType(), LongType(), DateType()
-TRANSITIONS = _schema(
-    ("key", S), ("chunk", L), ("in_st", L), ("in_date", D), ("in_cmp", S), ("in_emp", L),
-    ("out_st", L), ("out_date", D), ("out_cmp", S), ("out_seq", L),
-)
-START_STATES = _schema(
-    ("key", S), ("chunk", L), ("st", L), ("st_date", D), ("st_cmp", S), ("st_seq", L), ("st_emp", L)
-)
-EVENTS = _schema(
-    ("_key", S), ("employee_id", L), ("change_id", L), ("start_date", D), ("end_date", D), ("status", S)
-)
-
-
-def _int(v):
-    return None if v is None or v != v else int(v)
-
-
-def _step(state: tuple, as_of, cmp, seq: int) -> tuple[tuple, str]:
-    """One change row applied to a state (kind, start, cmp, seq, employee_id)."""
-    if state[0] != _NONE and as_of < state[1]:
-        return state, "backdated"
-    if state[0] == _NONE or cmp != state[2]:
-        return (_ROW, as_of, cmp, seq, None), "opened"
-    return state, "unchanged"
-
-
-def _groups(batches, width: int):
-    """(group key, rows) from batches sorted by their first `width` columns."""
-    current, rows = None, []
-    for pdf in batches:
-        for row in pdf.itertuples(index=False, name=None):
-            g = row[:width]
-            if g != current:
-                if rows:
-                    yield current, rows
-                current, rows = g, []
-            rows.append(row)
-    if rows:
-        yield current, rows
-
-
-def _frames(rows_iter, schema: StructType, ints: tuple[str, ...] = ()):
-    out = []
-    for row in rows_iter:
-        out.append(row)
-        if len(out) >= 10_000:
-            yield _frame(out, schema, ints)
-            out = []
-    if out:
-        yield _frame(out, schema, ints)
-
 
-def _frame(rows: list[tuple], schema: StructType, ints: tuple[str, ...]) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=schema.fieldNames())
-    for c in ints:
-        pdf[c] = pdf[c].astype("Int64")
-    return pdf
+_EVENTS = "array<struct<change_id:bigint,as_of:date,opened:boolean>>"
 
 
-def _transition_rows(batches):
-    for (key, chunk), rows in _groups(batches, 2):
-        cands = [(_NONE, None, None, None, None)]
-        changes = []
-        for _, _, kind, seq, as_of, cmp, emp, st in rows:
-            if kind == 0:
-                cands.append((int(st), as_of, cmp, None, _int(emp)))
-            else:
-                changes.append((int(seq), as_of, cmp))
-        for cand in cands:
-            state = cand
-            for seq, as_of, cmp in changes:
-                state, _ = _step(state, as_of, cmp, seq)
-            if state is cand:
-                yield (key, chunk, cand[0], cand[1], cand[2], cand[4], _SAME, None, None, None)
-            else:
-                yield (key, chunk, cand[0], cand[1], cand[2], cand[4], state[0], state[1], state[2], state[3])
-
-
-def chunk_transitions(batches):
-    """Step 1: each range's outgoing state from every candidate incoming state."""
-    return _frames(_transition_rows(batches), TRANSITIONS, ("in_emp", "out_seq"))
-
-
-def _start_rows(batches):
-    for (key,), rows in _groups(batches, 1):
-        table, init = {}, None
-        for _, chunk, in_st, in_date, in_cmp, in_emp, out_st, out_date, out_cmp, out_seq in rows:
-            table[(chunk, in_st, in_date)] = (out_st, out_date, out_cmp, _int(out_seq))
-            if in_st == _INIT:
-                init = (_INIT, in_date, in_cmp, None, _int(in_emp))
-        state = init or (_NONE, None, None, None, None)
-        for chunk in sorted({r[1] for r in rows}):
-            yield (key, chunk, state[0], state[1], state[2], state[3], state[4])
-            nxt = table[(chunk, state[0], state[1])]
-            if nxt[0] != _SAME:
-                state = (int(nxt[0]), nxt[1], nxt[2], nxt[3], None)
-
-
-def chain_chunks(batches):
-    """Step 2: per key, the true incoming state of each range, in range order."""
-    return _frames(_start_rows(batches), START_STATES, ("st_seq", "st_emp"))
-
-
-def _event_rows(batches):
-    for (key, _chunk), rows in _groups(batches, 2):
-        state = (_NONE, None, None, None, None)
-        for _, _, kind, seq, as_of, cmp, emp, st in rows:
-            if kind == 0:
-                state = (int(st), as_of, cmp, _int(seq), _int(emp))
-                continue
-            new, outcome = _step(state, as_of, cmp, int(seq))
-            if outcome == "backdated":
-                yield (key, None, int(seq), as_of, None, "backdated")
-            elif outcome == "opened":
-                if state[0] == _INIT:
-                    yield (key, state[4], None, None, as_of, "close")
-                elif state[0] == _ROW:
-                    yield (key, None, state[3], None, as_of, "close")
-                yield (key, None, int(seq), as_of, None, "open")
-                state = new
-
-
-def replay_chunks(batches):
-    """Step 3: replay each range from its true incoming state."""
-    return _frames(_event_rows(batches), EVENTS, ("employee_id", "change_id"))
+def _step(state, row):
+    """One change row applied to a state (start and _cmp of the current version, events so far)."""
+    late = F.coalesce(row["as_of"] < state["start"], F.lit(False))
+    opens = ~late & ~row["_cmp"].eqNullSafe(state["_cmp"])
+    event = F.array(F.struct(row["change_id"].alias("change_id"), row["as_of"].alias("as_of"), opens.alias("opened")))
+    return F.struct(
+        F.when(opens, row["as_of"]).otherwise(state["start"]).alias("start"),
+        F.when(opens, row["_cmp"]).otherwise(state["_cmp"]).alias("_cmp"),
+        F.when(late | opens, F.concat(state["events"], event)).otherwise(state["events"]).alias("events"),
+    )
 
 
-def fold_changes(current: DataFrame, usable: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+def fold_changes(current: DataFrame, usable: DataFrame) -> DataFrame:
     """Events of folding change rows onto the current versions, key by key.
 
     current: _key, employee_id, start_date, _cmp (at most one current version per key).
-    usable: _key, change_id, as_of, _cmp (rows that passed the key and conflict checks).
+    usable: _key, change_id, as_of, _cmp (at most one row per key and as_of).
     Returns _key, employee_id, change_id, start_date, end_date, status with status
     'open' (change_id, start_date), 'close' (employee_id or change_id, end_date) or
     'backdated' (change_id, start_date).
     """
-    spark = usable.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = usable.select(
-        F.col("_key").alias("key"), F.floor(F.col("change_id") / F.lit(chunk_ids)).cast("long").alias("chunk"),
-        F.lit(1).alias("kind"), F.col("change_id").alias("seq"), "as_of", F.col("_cmp").alias("cmp"),
-        F.lit(None).cast("long").alias("employee_id"), F.lit(None).cast("long").alias("st"),
-    )
-    chunks = rows.select("key", "chunk").distinct()
-    dated = (
-        usable.select(F.col("_key").alias("key"), "as_of", F.col("_cmp").alias("cmp"))
-        .distinct()
-        .select("key", "as_of", "cmp", F.lit(None).cast("long").alias("employee_id"),
-                F.lit(_ROW).cast("long").alias("st"))
-    )
-    first = current.select(
-        F.col("_key").alias("key"), F.col("start_date").alias("as_of"), F.col("_cmp").alias("cmp"), "employee_id",
-        F.lit(_INIT).cast("long").alias("st"),
-    )
-    cands = chunks.join(dated.unionByName(first), "key").select(
-        "key", "chunk", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "as_of", "cmp",
-        "employee_id", "st",
-    )
-
-    def by_range(df: DataFrame) -> DataFrame:
-        return df.select(*_COLS).repartition(n, "key", "chunk").sortWithinPartitions("key", "chunk", "kind", "seq")
-
-    # Keys whose rows all lie in one range start that range from their first-load
-    # version (or none); only keys spread over several ranges need the per-range
-    # transitions and the chaining step.
-    spread = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("_ranges")).where("_ranges > 1").select("key")
-    single = chunks.join(spread, "key", "left_anti").join(first, "key", "left")
-    start_rows = single.select(
-        "key", "chunk", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "as_of", "cmp",
-        "employee_id", F.coalesce("st", F.lit(_NONE).cast("long")).alias("st"),
-    )
-    if not spread.isEmpty():
-        hot_rows = rows.join(spread, "key", "left_semi")
-        hot_cands = cands.join(spread, "key", "left_semi")
-        transitions = cut_lineage(
-            by_range(hot_rows.unionByName(hot_cands)).mapInPandas(chunk_transitions, TRANSITIONS),
-            "employee-fold-ranges",
-        )
-        starts = transitions.repartition(n, "key").sortWithinPartitions("key", "chunk").mapInPandas(
-            chain_chunks, START_STATES
-        )
-        start_rows = start_rows.unionByName(
-            starts.select(
-                "key", "chunk", F.lit(0).alias("kind"), F.col("st_seq").alias("seq"), F.col("st_date").alias("as_of"),
-                F.col("st_cmp").alias("cmp"), F.col("st_emp").alias("employee_id"), "st",
-            )
-        )
-    # Keys that have a first-load version but no change rows need no fold.
-    return cut_lineage(
-        by_range(rows.unionByName(start_rows)).mapInPandas(replay_chunks, EVENTS), "employee-fold"
-    )
+    rows = usable.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("change_id", "as_of", "_cmp"))).alias("rows"))
+    first = current.select("_key", "employee_id", F.col("start_date").alias("start"), "_cmp")
+    start = F.struct("start", "_cmp", F.array().cast(_EVENTS).alias("events"))
+    folded = rows.join(first, "_key", "left").select("_key", "employee_id", F.aggregate("rows", start, _step)["events"].alias("events"))
+    opened = folded.withColumn("opened", F.filter("events", lambda e: e["opened"]))
+    none, no_day = F.lit(None).cast("long"), F.lit(None).cast("date")
+
+    def event(employee_id, change_id, start_date, end_date, status):
+        return F.struct(employee_id.alias("employee_id"), change_id.alias("change_id"), start_date.alias("start_date"),
+                        end_date.alias("end_date"), status.alias("status"))
+
+    told = F.transform("events", lambda e: event(
+        none, e["change_id"], e["as_of"], no_day, F.when(e["opened"], F.lit("open")).otherwise(F.lit("backdated"))))
+    # Each opened version closes the one before it: an earlier row's, or the one the key came with.
+    closed = F.transform("opened", lambda e, i: event(
+        F.when(i == 0, F.col("employee_id")), F.when(i > 0, F.get("opened", i - 1)["change_id"]), no_day, e["as_of"], F.lit("close")))
+    events = opened.select("_key", F.explode(F.concat(told, closed)).alias("event")).select("_key", "event.*")
+    return events.where("status <> 'close' or employee_id is not null or change_id is not null")

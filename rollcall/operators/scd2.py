@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import END_OF_TIME, as_date
 from rollcall.functions.text import is_blank, match_key, tracked_value
-from rollcall.operators.history_fold import CHUNK_IDS, fold_changes
+from rollcall.operators.history_fold import fold_changes
 from rollcall.operators.keys import assign_keys, max_key
 from rollcall.session import cut_lineage
 
@@ -129,16 +129,13 @@ def _replace_versions(dim: DataFrame, opened: DataFrame, as_of: Column) -> DataF
     return out.select(*DIM_COLUMNS)
 
 
-def apply_changes(
-    dim: DataFrame, changes: DataFrame, chunk_ids: int = CHUNK_IDS
-) -> tuple[DataFrame, DataFrame]:
+def apply_changes(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply change rows (change_id order) to the dimension; returns (dimension, rejects).
 
     Rows of one key and as_of that differ in a tracked column are all rejected; equal
     ones count once, at the lowest change_id, and share its outcome. New versions take
-    ids above the current maximum, in change_id order. The fold itself is split into
-    ranges of change ids (history_fold), so a key with very many rows is worked on by
-    many tasks. Rejects have the columns table_name, row_id, email and reason.
+    ids above the current maximum, in change_id order. Rejects have the columns
+    table_name, row_id, email and reason.
     """
     c = _compare_value(changes.withColumn("_key", email_key()))
     null_key = c.where(is_blank("_key")).select("change_id", "email", F.lit("null_key").alias("reason"))
@@ -154,7 +151,7 @@ def apply_changes(
 
     d = _compare_value(dim.withColumn("_key", email_key()))
     current = d.where("is_current").select("_key", "employee_id", "start_date", "_cmp")
-    events = fold_changes(current, usable.select("_key", "change_id", "as_of", "_cmp"), chunk_ids)
+    events = cut_lineage(fold_changes(current, usable.select("_key", "change_id", "as_of", "_cmp")), "employee-fold")
 
     refused = batches.where("_conflict").select("_key", "as_of", F.lit("conflict").alias("reason")).unionByName(
         events.where("status = 'backdated'").select("_key", F.col("start_date").alias("as_of"), F.lit("backdated").alias("reason"))

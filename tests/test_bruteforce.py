@@ -91,17 +91,6 @@ def test_manager_hierarchy_long_chain_and_loops(spark):
     assert (41, 1, 40, "ok") in got and (103, None, None, "cycle") in got and (200, 200, 0, "broken") in got
 
 
-@pytest.mark.parametrize("chunk_ids", [1, 3, 7])
-def test_employee_history_split_into_ranges(spark, root, chunk_ids):
-    from rollcall.operators import scd2
-    from rollcall.sources.tables import read_source
-
-    dim, _ = scd2.load_dim_employee(read_source(spark, root, "staff"))
-    hist, _ = scd2.apply_changes(dim, read_source(spark, root, "staff_changes"), chunk_ids=chunk_ids)
-    got = sorted((r.employee_id, r.email.rstrip(" ").lower(), r.start_date, r.end_date) for r in hist.collect())
-    assert got == bf.history(_table(root, "staff"), _table(root, "staff_changes"))
-
-
 def test_hot_key_history(spark):
     """One invented key with many changes (values flip back and forth, some rows backdated)."""
     from rollcall.operators import scd2
@@ -122,10 +111,9 @@ def test_hot_key_history(spark):
     changes_df = spark.createDataFrame([tuple(r.values()) for r in changes], SOURCE_SCHEMAS["staff_changes"])
     dim, _ = scd2.load_dim_employee(staff_df)
     want = bf.history(staff, changes)
-    for chunk_ids in (16, 1 << 18):
-        hist, _ = scd2.apply_changes(dim, changes_df, chunk_ids=chunk_ids)
-        got = sorted((r.employee_id, r.email.rstrip(" ").lower(), r.start_date, r.end_date) for r in hist.collect())
-        assert got == want
+    hist, _ = scd2.apply_changes(dim, changes_df)
+    got = sorted((r.employee_id, r.email.rstrip(" ").lower(), r.start_date, r.end_date) for r in hist.collect())
+    assert got == want
 
 
 def test_department_headcount_monthly(spark, root):
