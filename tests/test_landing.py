@@ -134,3 +134,18 @@ def test_restart_and_a_changed_row(spark, data_root):
     one = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "i int, t string")
     two = spark.createDataFrame([(2, None), (1, "a"), (3, "a")], "i int, t string")
     assert refresh.compare_tables(one, two) == (1, 1) and refresh.compare_tables(one, one) == (0, 0)
+
+
+def test_activity_in_small_files_is_not_broadcast(spark, tmp_path):
+    """The dimension's files are larger than those of the activity, which has more rows. All people are made up."""
+    days = F.explode(F.sequence(F.lit(dt.date(2025, 1, 1)), F.lit(dt.date(2025, 12, 31)))).alias("activity_date")
+    spark.range(50).select(F.concat(F.lit("P"), "id").alias("employee_name"), days).write.parquet(f"{tmp_path}/activity")
+    day = F.lit(dt.date(2025, 7, 1))
+    spark.range(5000).select(
+        F.col("id").alias("employee_id"), F.concat(F.lit("p"), F.col("id") % 2500).alias("full_name"), F.sha2((F.col("id") % 2500).cast("string"), 256).alias("email"),
+        F.when(F.col("id") < 2500, F.lit(dt.date(2025, 2, 1))).otherwise(day).alias("start_date"), F.when(F.col("id") < 2500, day).alias("end_date"),
+    ).write.parquet(f"{tmp_path}/people")
+    linked = warehouse.link_versions(spark.read.parquet(f"{tmp_path}/activity"), spark.read.parquet(f"{tmp_path}/people"))
+    assert "BuildLeft" not in linked._jdf.queryExecution().toString()
+    early = F.col("activity_date") < day
+    assert linked.count() == 50 * 365 and linked.where((F.col("employee_id") < 2500) != early).isEmpty()
