@@ -149,3 +149,20 @@ def test_activity_in_small_files_is_not_broadcast(spark, tmp_path):
     assert "BuildLeft" not in linked._jdf.queryExecution().toString()
     early = F.col("activity_date") < day
     assert linked.count() == 50 * 365 and linked.where((F.col("employee_id") < 2500) != early).isEmpty()
+
+
+def test_comparison_counts_nulls_and_repeats(spark):
+    kind = "a string, b string"
+    for left, right, expected in (
+        ([("x", None)], [(None, "x")], (1, 1)),
+        ([("x", "y")] * 2, [("z", "y")] * 2, (2, 2)),
+        ([("x", "y")] * 3, [("x", "y")], (2, 0)),
+        ([(None, None), ("x", "y")], [("x", "y"), (None, None)], (0, 0)),
+    ):
+        assert refresh.compare_tables(spark.createDataFrame(left, kind), spark.createDataFrame(right, kind)) == expected
+
+
+def test_equal_tables_are_compared_without_matching_their_rows(spark, monkeypatch):
+    rows = spark.range(1000).withColumn("text", F.col("id").cast("string"))
+    monkeypatch.setattr(refresh.F, "greatest", None)  # only the matching of whole rows needs it
+    assert refresh.compare_tables(rows, rows.orderBy(F.desc("id"))) == (0, 0)
