@@ -3,7 +3,9 @@
 import datetime as dt
 from collections import Counter
 
-from rollcall.operators import activity
+from pyspark.sql import functions as F
+
+from rollcall.operators import activity, warehouse
 
 NOW = dt.datetime(2026, 1, 1)
 MON, TUE, WED = (dt.date(2025, 6, d) for d in (2, 3, 4))
@@ -43,3 +45,14 @@ def test_dense_rows_are_not_moved(spark):
     plan = _activity(spark)._jdf.queryExecution().sparkPlan().toString()
     above = plan[: plan.index("Generate posexplode")]
     assert "Join" not in above and "Exchange" not in above and "Sort" not in above
+
+
+def test_facts_are_numbered_without_sorting(spark):
+    rows = _activity(spark).localCheckpoint()
+    people = spark.createDataFrame(
+        [(1, "Ann", "a@x.example"), (2, "ann", "b@x.example"), (3, "Ann", None), (4, "Bo", "c@x.example")], "employee_id long, full_name string, email string"
+    ).withColumns({"start_date": F.lit(MON), "end_date": F.lit(dt.date(9999, 12, 31))})
+    courses = spark.createDataFrame([(1, "SQL")], "course_id long, course_name string")
+    facts = warehouse.load_fact(rows, people, courses)
+    assert "rangepartitioning" not in facts._jdf.queryExecution().toString()
+    assert facts.count() == facts.select("activity_id").distinct().count() == 3 * 10 + 6
