@@ -21,3 +21,20 @@ def day_hours(spark):
     hours = {1: [8.0, 0.0, 7.5, 8.0], 2: [0.33, 8.0, 5.5], 3: [None], 4: [4.0, None, 2.0]}
     rows = [(dt.date(2025, 6, day), h) for day, values in hours.items() for h in values]
     return spark.createDataFrame(rows, "full_date date, present_hours double")
+
+
+def test_course_months_show_the_smallest_spelling_without_sorting_activity(spark):
+    june, other_june = dt.date(2025, 6, 2), dt.date(2024, 6, 9)
+    rows = [("SQL ", june, 8.0, 0.1), ("sql", other_june, 7.9, 0.2), ("SQL", june, 0.0, 8.0), (None, june, 1.0, 7.0), (None, None, 2.0, 6.0)]
+    found = reports.course_monthly_activity(spark.createDataFrame(
+        rows, "course string, activity_date date, present_hours double, absent_hours double"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("SQL", 6, 15.9, 8.3), (None, 6, 1.0, 7.0), (None, None, 2.0, 6.0)], key=str)
+    assert first_step(found) == "HashAggregate"
+
+
+def test_medians_count_facts_instead_of_sorting_them(day_hours):
+    exact, approx = reports.daily_median_present_hours(day_hours), reports.approx_daily_median_present(day_hours)
+    assert {r.full_date.day: r[1] for r in exact.collect()} == {1: 7.75, 2: 5.5, 3: None, 4: 3.0}
+    assert {r.full_date.day: r[1] for r in approx.collect()} == {1: 7.5, 2: 5.5, 3: None, 4: 2.0}
+    assert first_step(exact) == first_step(approx) == "HashAggregate"
