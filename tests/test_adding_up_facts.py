@@ -38,3 +38,15 @@ def test_medians_count_facts_instead_of_sorting_them(day_hours):
     assert {r.full_date.day: r[1] for r in exact.collect()} == {1: 7.75, 2: 5.5, 3: None, 4: 3.0}
     assert {r.full_date.day: r[1] for r in approx.collect()} == {1: 7.5, 2: 5.5, 3: None, 4: 2.0}
     assert first_step(exact) == first_step(approx) == "HashAggregate"
+
+
+def test_missing_dates_compare_months_instead_of_days(spark):
+    dim_employee = spark.createDataFrame([(1, "Ana"), (2, "Dan"), (3, "Mara")], "employee_id long, full_name string")
+    dim_date = warehouse.load_dim_date(spark, start="2025-01-01", end="2025-12-31")
+    have = {(1, 20250630), (1, 20250701), (2, 20250731), (2, 20250629), (2, 20250801)}
+    fact = spark.createDataFrame([*have, *have], "employee_id long, date_id int")
+    found = reports.missing_dates(dim_employee, dim_date, fact, "2025-06-30", "2025-07-31")
+    days = [dt.date(2025, 6, 30) + dt.timedelta(n) for n in range(32)]
+    expected = {(e, d) for e in (1, 2, 3) for d in days if (e, int(d.strftime("%Y%m%d"))) not in have}
+    assert sorted((r.employee_id, r.missing_date) for r in found.collect()) == sorted(expected)
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
