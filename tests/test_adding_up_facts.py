@@ -50,3 +50,16 @@ def test_missing_dates_compare_months_instead_of_days(spark):
     expected = {(e, d) for e in (1, 2, 3) for d in days if (e, int(d.strftime("%Y%m%d"))) not in have}
     assert sorted((r.employee_id, r.missing_date) for r in found.collect()) == sorted(expected)
     assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_facts_are_added_up_before_they_meet_employee_versions(spark):
+    versions = [(1, "Ana", "a@x", "Boss"), (2, "ana ", "A@x", "boss"), (3, "Dan", "d@x", "Boss")]
+    dim_employee = spark.createDataFrame(versions, "employee_id long, full_name string, email string, manager string")
+    dim_date = warehouse.load_dim_date(spark, start="2025-06-01", end="2025-07-31")
+    # A negative charge hides absent hours in the sum of the month; Dan was absent all the same.
+    rows = [(1, 20250602, 0.1), (1, 20250603, 0.2), (2, 20250630, 0.0), (3, 20250602, 2.0), (3, 20250604, -3.0), (3, 20250701, 0.0)]
+    fact = spark.createDataFrame(rows, "employee_id long, date_id int, absent_hours double").withColumn("present_hours", F.lit(8.0))
+    months = warehouse.period_totals(fact, dim_employee, dim_date, ["year", "month"])
+    assert [tuple(r) for r in reports.top_absent_months(months, 2).collect()] == [("Ana", 2025, 6, 0.3), ("Dan", 2025, 7, 0.0)]
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
