@@ -60,6 +60,8 @@ def test_facts_are_added_up_before_they_meet_employee_versions(spark):
     rows = [(1, 20250602, 0.1), (1, 20250603, 0.2), (2, 20250630, 0.0), (3, 20250602, 2.0), (3, 20250604, -3.0), (3, 20250701, 0.0)]
     fact = spark.createDataFrame(rows, "employee_id long, date_id int, absent_hours double").withColumn("present_hours", F.lit(8.0))
     months = warehouse.period_totals(fact, dim_employee, dim_date, ["year", "month"])
+    assert {tuple(r) for r in reports.employee_monthly_avg_absence(months).collect()} == {
+        ("Ana", 2025, 6, 0.1), ("Dan", 2025, 6, -0.5), ("Dan", 2025, 7, 0.0)}
     assert [tuple(r) for r in reports.top_absent_months(months, 2).collect()] == [("Ana", 2025, 6, 0.3), ("Dan", 2025, 7, 0.0)]
     plan = months._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
