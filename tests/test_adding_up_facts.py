@@ -62,6 +62,7 @@ def test_facts_are_added_up_before_they_meet_employee_versions(spark):
     months = warehouse.period_totals(fact, dim_employee, dim_date, ["year", "month"])
     assert {tuple(r) for r in reports.employee_monthly_avg_absence(months).collect()} == {
         ("Ana", 2025, 6, 0.1), ("Dan", 2025, 6, -0.5), ("Dan", 2025, 7, 0.0)}
+    assert {tuple(r) for r in reports.manager_monthly_absence(months).collect()} == {("Boss", 2025, 6, -0.7, 2), ("Boss", 2025, 7, 0.0, 0)}
     assert [tuple(r) for r in reports.top_absent_months(months, 2).collect()] == [("Ana", 2025, 6, 0.3), ("Dan", 2025, 7, 0.0)]
     plan = months._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
