@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.plan import attach_row
 from rollcall.functions.text import match_key
+from rollcall.session import cut_lineage
 
 
 def absence_forecast(star: DataFrame) -> DataFrame:
@@ -18,12 +19,10 @@ def absence_forecast(star: DataFrame) -> DataFrame:
     the five sums of a simple regression, so the fit is one aggregation; the forecast is
     floored at 0 and rounded to two decimals.
     """
-    monthly = star.select(
-        match_key("department").alias("_k"),
-        "department",
-        (F.col("year") * 12 + F.col("month") - 1).alias("_m"),
-        F.col("absent_hours").cast("decimal(18,2)").alias("_h"),
-    )
+    monthly = star.groupBy(
+        match_key("department").alias("_k"), "department", (F.col("year") * 12 + F.col("month") - 1).alias("_m")
+    ).agg(F.sum(F.col("absent_hours").cast("decimal(18,2)")).alias("_h"))
+    monthly = cut_lineage(monthly, "department-months")  # read three times below
     last = monthly.agg(F.min("_m").alias("_first"), F.max("_m").alias("_last"))
     depts = monthly.groupBy("_k").agg(F.min("department").alias("department"))
     sums = monthly.groupBy("_k", "_m").agg(F.sum("_h").cast("double").alias("_y"))
